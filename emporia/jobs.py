@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.plans import marts
+from emporia.plans import approx, audit, catalog, current, customers, geo, marketing, marts, sales
 from emporia.plans.layers import Layers
-from emporia.sources.feeds import feed
+from emporia.sources.feeds import ECOMMERCE, FEEDS, feed
 from emporia.sources.layout import LakeLayout, SnapshotFolder, shared_work_dir
 from emporia.sources.silver import build_silver
 
@@ -108,3 +108,223 @@ def orders_by_state(spark, tables_dir):
 def delivery_kpis_by_state(spark, tables_dir):
     lay = layers(spark, tables_dir)
     return marts.delivery_kpis_by_state(lay.orders, lay.customers)
+
+
+# --- operational reports ------------------------------------------------------------
+
+def _bronze_by_feed(lay: Layers, feeds) -> dict[str, DataFrame]:
+    return {f.table: lay.bronze(f.table) for f in feeds}
+
+
+def row_count_audit(spark, tables_dir):
+    return audit.row_count_audit(layers(spark, tables_dir).bronze("orders"))
+
+
+def column_value_counts(spark, tables_dir):
+    return audit.column_value_counts(layers(spark, tables_dir).silver("payments"), "payment_type")
+
+
+def silver_preview(spark, tables_dir):
+    return audit.preview(layers(spark, tables_dir).silver("customers"),
+                         ["customer_id", "ingestion_timestamp", "source_file"])
+
+
+def bronze_batches_listing(spark, tables_dir):
+    return audit.bronze_batches(_bronze_by_feed(layers(spark, tables_dir), FEEDS))
+
+
+def relanded_batches(spark, tables_dir):
+    return audit.relanded_batches(_bronze_by_feed(layers(spark, tables_dir), FEEDS))
+
+
+def duplicate_rows_report(spark, tables_dir):
+    return audit.duplicate_rows_report(_bronze_by_feed(layers(spark, tables_dir), FEEDS))
+
+
+def data_quality_report(spark, tables_dir):
+    return audit.data_quality_report(_bronze_by_feed(layers(spark, tables_dir), ECOMMERCE))
+
+
+def late_arrivals(spark, tables_dir):
+    return audit.late_arrivals(layers(spark, tables_dir).bronze("orders"))
+
+
+def quarantine_invalid_orders(spark, tables_dir):
+    """Split typed orders into quarantine and clean tables, store both, return the
+    quarantine."""
+    lake = LakeLayout(shared_work_dir(spark, "quarantine"))
+    bad, clean = audit.quarantine(layers(spark, tables_dir).silver("orders"))
+    bad.write.mode("overwrite").parquet(lake.table("orders_quarantine"))
+    clean.write.mode("overwrite").parquet(lake.table("orders_clean"))
+    return spark.read.parquet(lake.table("orders_quarantine"))
+
+
+def orphan_order_lines(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return audit.orphan_order_lines(lay.orders, lay.items)
+
+
+def orders_without_lines(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return audit.orders_without_lines(lay.orders, lay.items)
+
+
+# --- current state and history ------------------------------------------------------
+
+def orders_upsert_latest(spark, tables_dir):
+    return current.orders_current(layers(spark, tables_dir).bronze("orders"))
+
+
+def customers_latest(spark, tables_dir):
+    return current.customers_latest(layers(spark, tables_dir).bronze("customers"))
+
+
+def status_transitions(spark, tables_dir):
+    return current.status_transitions(layers(spark, tables_dir).bronze("orders"))
+
+
+def order_status_history(spark, tables_dir):
+    return current.order_status_history(layers(spark, tables_dir).bronze("orders"))
+
+
+# --- sales, payments, deliveries, reviews --------------------------------------------
+
+def revenue_by_month(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.revenue_by_month(lay.orders, lay.items)
+
+
+def revenue_by_state(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.revenue_by_state(lay.orders, lay.items, current.customers_latest(lay.bronze("customers")))
+
+
+def revenue_by_category(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.revenue_by_category(lay.orders, lay.items, current.products_latest(lay.bronze("products")),
+                                     lay.categories)
+
+
+def seller_revenue_ranking(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.seller_revenue_ranking(lay.orders, lay.items)
+
+
+def seller_delivery_kpis(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.seller_delivery_kpis(lay.orders, lay.items)
+
+
+def top_products(spark, tables_dir):
+    return sales.top_products(layers(spark, tables_dir).items)
+
+
+def payment_installments_mix(spark, tables_dir):
+    return sales.payment_installments_mix(layers(spark, tables_dir).payments)
+
+
+def payment_item_reconciliation(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.payment_item_reconciliation(lay.orders, lay.items, lay.payments)
+
+
+def review_response_time(spark, tables_dir):
+    return sales.review_response_time(layers(spark, tables_dir).reviews)
+
+
+def review_score_by_lateness(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.review_score_by_lateness(lay.orders, lay.reviews)
+
+
+def freight_share_by_state(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.freight_share_by_state(lay.orders, lay.items, current.customers_latest(lay.bronze("customers")))
+
+
+def fulfilment_stage_times(spark, tables_dir):
+    return sales.fulfilment_stage_times(layers(spark, tables_dir).orders)
+
+
+def daily_kpi_board(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.daily_kpi_board(lay.orders, lay.items, lay.reviews)
+
+
+def revenue_rolling_7d(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.revenue_rolling_7d(lay.orders, lay.items)
+
+
+def revenue_running_total(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.revenue_running_total(lay.orders, lay.items)
+
+
+# --- customers, geography, marketing, catalogue --------------------------------------
+
+def customer_repeat_rate(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return customers.customer_repeat_rate(lay.orders, current.customers_latest(lay.bronze("customers")))
+
+
+def customer_rfm(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return customers.customer_rfm(lay.orders, lay.items, current.customers_latest(lay.bronze("customers")))
+
+
+def cohort_retention_monthly(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return customers.cohort_retention_monthly(lay.orders, current.customers_latest(lay.bronze("customers")))
+
+
+def zip_centroids(spark, tables_dir):
+    return geo.zip_centroids(layers(spark, tables_dir).geolocation)
+
+
+def customer_geo_enriched(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return geo.customer_geo_enriched(current.customers_latest(lay.bronze("customers")),
+                                     geo.zip_centroids(lay.geolocation))
+
+
+def seller_customer_distance(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    centroids = geo.zip_centroids(lay.geolocation)
+    cust = geo.customer_geo_enriched(current.customers_latest(lay.bronze("customers")), centroids)
+    return geo.seller_customer_distance(lay.orders, lay.items, cust,
+                                        current.sellers_latest(lay.bronze("sellers")), centroids)
+
+
+def campaign_kpis(spark, tables_dir):
+    return marketing.campaign_kpis(layers(spark, tables_dir).silver("marketing"))
+
+
+def campaign_category_revenue(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return marketing.campaign_category_revenue(lay.silver("marketing"), lay.orders, lay.items,
+                                               current.products_latest(lay.bronze("products")))
+
+
+def category_translation_coverage(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return catalog.category_translation_coverage(current.products_latest(lay.bronze("products")), lay.categories)
+
+
+def product_measure_quality(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return catalog.product_measure_quality(current.products_latest(lay.bronze("products")))
+
+
+# --- approximate answers -------------------------------------------------------------
+
+def approx_customers_by_state(spark, tables_dir):
+    return approx.approx_customers_by_state(layers(spark, tables_dir).customers)
+
+
+def approx_delivery_quantiles(spark, tables_dir):
+    return approx.approx_delivery_quantiles(layers(spark, tables_dir).orders)
+
+
+def approx_top_sellers(spark, tables_dir):
+    return approx.approx_top_sellers(layers(spark, tables_dir).items)

@@ -32,7 +32,7 @@ class Layers:
         """Silver tables consolidated on the fly from bronze batches."""
 
         def bronze(f: Feed) -> DataFrame:
-            return read_bronze(spark, location.bronze(f))
+            return read_bronze(spark, location.bronze(f), f)
 
         def silver(f: Feed) -> DataFrame | None:
             try:
@@ -53,7 +53,7 @@ class Layers:
     def from_staging(cls, spark: SparkSession, layout: LakeLayout) -> "Layers":
         """Silver tables read from a lake's staging area."""
         return cls(spark, lambda f: read_silver(spark, layout.staging(f), f.required),
-                   lambda f: read_bronze(spark, layout.bronze(f)))
+                   lambda f: read_bronze(spark, layout.bronze(f), f))
 
     def bronze(self, name: str) -> DataFrame:
         """Every landed row of a feed, as landed."""

@@ -121,19 +121,24 @@ def delivery_kpis(orders: DataFrame) -> DataFrame:
     """One row: delivered orders, mean and exact median delivery days, late orders and
     late rate.  With no delivered order: (0, null, null, 0, null).
 
-    The median is found by distributed histogram passes (``exact_median``), which run
-    when this function is called."""
-    d = delivered(orders).select("delivery_days", "is_late")
-    median = exact_median(d, "delivery_days")
-    return d.agg(
+    The delivered rows are reduced to (delivery days, late flag) and checkpointed in the
+    shared checkpoint folder; the summary and the histogram passes of the exact median
+    (``exact_median``) then scan that narrow table instead of re-deduplicating orders.
+    These passes run when this function is called."""
+    d = delivered(orders).select("delivery_days", "is_late").checkpoint(eager=True)
+    summary = d.agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.avg("delivery_days").alias("avg_delivery_days"),
-        F.lit(median).cast("double").alias("median_delivery_days"),
         F.count_if("is_late").alias("late_orders"),
-    ).select(
+        F.min("delivery_days").alias("lo"),
+        F.max("delivery_days").alias("hi"),
+    )
+    s = summary.first()
+    median = exact_median(d, "delivery_days", stats=(s["delivered_orders"], s["lo"], s["hi"]))
+    return summary.select(
         "delivered_orders",
         "avg_delivery_days",
-        "median_delivery_days",
+        F.lit(median).cast("double").alias("median_delivery_days"),
         "late_orders",
         ratio("late_orders", "delivered_orders").alias("late_rate"),
     )

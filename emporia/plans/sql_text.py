@@ -106,3 +106,56 @@ TYPED_CATEGORIES = f"""typed_categories AS (
     FROM categories)"""
 
 ORDERS_CTES = f"WITH {SILVER_ORDERS},\n{TYPED_ORDERS}"
+
+
+def latest(table: str, key: str, columns: list[str], stripped: list[str]) -> str:
+    """Newest landed row per stripped key (ties: smallest other columns, nulls first),
+    with ``stripped`` columns stripped."""
+    order = ", ".join(f"{c} NULLS FIRST" for c in columns if c not in ("ingestion_timestamp", "source_file"))
+    select = ", ".join(f"{strip(c)} AS {c}" if c in stripped else c for c in columns)
+    return f"""(SELECT {select} FROM (
+        SELECT *, row_number() OVER (PARTITION BY {strip(key)}
+            ORDER BY ingestion_timestamp DESC, source_file DESC, {order}) AS rn
+        FROM {table}) WHERE rn = 1)"""
+
+
+_CUSTOMER_COLUMNS = ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
+                     "customer_state", "ingestion_timestamp", "ingestion_date", "source_file", "data_source"]
+CUSTOMERS_LATEST = "customers_latest AS " + latest(
+    "shoppers", "customer_id", _CUSTOMER_COLUMNS,
+    ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"])
+
+_PRODUCT_COLUMNS = ["product_id", "product_category_name", "product_name_lenght", "product_description_lenght",
+                    "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm",
+                    "product_width_cm", "ingestion_timestamp", "ingestion_date", "source_file", "data_source"]
+PRODUCTS_LATEST = "products_latest AS " + latest(
+    "products", "product_id", _PRODUCT_COLUMNS, ["product_id", "product_category_name"])
+
+_SELLER_COLUMNS = ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
+                   "ingestion_timestamp", "ingestion_date", "source_file", "data_source"]
+SELLERS_LATEST = "sellers_latest AS " + latest(
+    "sellers", "seller_id", _SELLER_COLUMNS, ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"])
+
+ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                 "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
+                 "ingestion_timestamp", "ingestion_date", "source_file", "data_source"]
+
+DELIVERED = """delivered AS (
+    SELECT *, (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400e6 AS delivery_days,
+           coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS is_late
+    FROM typed_orders
+    WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL)"""
+
+JOINED_ITEMS = f"""joined_items AS (
+    SELECT i.*, o.customer_id, o.order_purchase_timestamp, CAST(o.order_purchase_timestamp AS DATE) AS day,
+           {money('i.price')} + {money('i.freight_value')} AS item_total
+    FROM typed_items i JOIN typed_orders o ON i.order_id = o.order_id)"""
+
+REVENUE_DAYS = f"""revenue_days AS (
+    SELECT day AS order_purchase_date, coalesce(sum(item_total), 0) AS revenue
+    FROM joined_items WHERE day IS NOT NULL GROUP BY 1)"""
+
+
+def zip_key(c: str) -> str:
+    s = strip(c)
+    return f"(CASE WHEN regexp_full_match({s}, '[0-9]{{1,4}}') THEN lpad({s}, 5, '0') ELSE {s} END)"

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
-from emporia.sources.feeds import FEEDS, LINEAGE, Feed, payload_columns
+from emporia.sources.feeds import FEEDS, Feed, canonical_order
 
 
 class FeedMissingError(FileNotFoundError):
@@ -116,19 +116,19 @@ def landings_frame(spark: SparkSession, landings: list[Landing]) -> DataFrame:
     )
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+def read_bronze(spark: SparkSession, path: str, feed: Feed | None = None) -> DataFrame:
     """Every landed batch below a feed's bronze location, columns aligned by name.
 
     Batches whose column sets differ are merged (absent columns read as null).  The
-    payload columns come first, then the lineage columns in canonical order.  A missing
+    payload columns come first (in the feed's export order when ``feed`` is given),
+    then the lineage columns in canonical order.  A missing
     location, or one without any landed batch, is an error naming the path.
     """
     try:
         df = spark.read.option("mergeSchema", True).parquet(path)
     except AnalysisException as e:
         raise FeedMissingError(path, "no landed batch") from e
-    present = [c for c in LINEAGE if c in df.columns]
-    return df.select(*payload_columns(df.columns), *present)
+    return df.select(*canonical_order(df.columns, feed))
 
 
 def align_batches(frames: list[DataFrame]) -> DataFrame:
@@ -136,8 +136,7 @@ def align_batches(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    ordered = payload_columns(out.columns) + [c for c in LINEAGE if c in out.columns]
-    return out.select(*ordered)
+    return out.select(*canonical_order(out.columns))
 
 
 def batches_listing(bronze: DataFrame, feed_name: str) -> DataFrame:

@@ -25,6 +25,7 @@ class Feed:
     business_key: tuple[str, ...] = ()
     required: bool = True
     free_text: bool = False
+    columns: tuple[str, ...] = ()
 
     @property
     def typed_columns(self) -> tuple[str, ...]:
@@ -44,12 +45,17 @@ ORDERS = Feed(
         "order_estimated_delivery_date",
     ),
     business_key=("order_id",),
+    columns=(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+        "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
+    ),
 )
 CUSTOMERS = Feed(
     entity="customers",
     table="shoppers",
     domain="ecommerce",
     strip=("customer_id", "customer_unique_id", "customer_city", "customer_state", "customer_zip_code_prefix"),
+    columns=("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
 )
 PRODUCTS = Feed(
     entity="products",
@@ -65,14 +71,28 @@ PRODUCTS = Feed(
         "product_height_cm",
         "product_width_cm",
     ),
+    columns=(
+        "product_id", "product_category_name", "product_name_lenght", "product_description_lenght",
+        "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
+    ),
 )
 SELLERS = Feed(
     entity="sellers",
     table="sellers",
     domain="ecommerce",
     strip=("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix"),
+    columns=("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
+)
+MARKETING = Feed(
+    entity="marketing",
+    table="campaigns",
+    domain="marketing",
+    required=False,
+    columns=(
+        "campaign_id", "campaign_name", "channel", "start_date", "end_date", "budget", "spend", "impressions",
+        "link_clicks", "conversions", "target_state", "product_category_name",
+    ),
 )
-MARKETING = Feed(entity="marketing", table="campaigns", domain="marketing", required=False)
 GEOLOCATION = Feed(
     entity="geolocation",
     table="geolocation",
@@ -80,6 +100,9 @@ GEOLOCATION = Feed(
     strip=("geolocation_city", "geolocation_state", "geolocation_zip_code_prefix"),
     numbers=("geolocation_lat", "geolocation_lng"),
     required=False,
+    columns=(
+        "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state",
+    ),
 )
 ITEMS = Feed(
     entity="items",
@@ -87,6 +110,7 @@ ITEMS = Feed(
     domain="ecommerce",
     strip=("order_id", "product_id", "seller_id"),
     numbers=("order_item_id", "price", "freight_value"),
+    columns=("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"),
 )
 PAYMENTS = Feed(
     entity="payments",
@@ -94,6 +118,7 @@ PAYMENTS = Feed(
     domain="ecommerce",
     strip=("order_id", "payment_type"),
     numbers=("payment_sequential", "payment_installments", "payment_value"),
+    columns=("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
 )
 REVIEWS = Feed(
     entity="reviews",
@@ -103,6 +128,10 @@ REVIEWS = Feed(
     numbers=("review_score",),
     timestamps=("review_creation_date", "review_answer_timestamp"),
     free_text=True,
+    columns=(
+        "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
+        "review_creation_date", "review_answer_timestamp",
+    ),
 )
 CATEGORIES = Feed(
     entity="categories",
@@ -110,6 +139,7 @@ CATEGORIES = Feed(
     domain="ecommerce",
     strip=("product_category_name", "product_category_name_english"),
     required=False,
+    columns=("product_category_name", "product_category_name_english"),
 )
 
 # Landing order of a full ingestion run.
@@ -130,6 +160,14 @@ def feed(name: str) -> Feed:
     raise KeyError(f"unknown feed {name!r}")
 
 
+def canonical_order(columns: list[str], feed: Feed | None = None) -> list[str]:
+    """Payload columns in the feed's export order (unknown ones after, as found), then
+    the lineage columns in canonical order."""
+    payload = payload_columns(columns)
+    known = [c for c in (feed.columns if feed else ()) if c in payload]
+    return known + [c for c in payload if c not in known] + [c for c in LINEAGE if c in columns]
+
+
 def payload_columns(columns: list[str]) -> list[str]:
     """Columns of a landed table that came from the export (lineage excluded)."""
     return [c for c in columns if c not in LINEAGE]

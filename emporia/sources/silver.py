@@ -9,6 +9,7 @@ repeats included.  Values are neither stripped nor cast here; typing happens aft
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -18,12 +19,28 @@ from emporia.sources.bronze import FeedMissingError, read_bronze
 from emporia.sources.feeds import FEEDS, LINEAGE, Feed
 
 
+def file_position(df: DataFrame) -> list:
+    """Where each row sits in the landed files (path, then row number), when ``df`` is a
+    direct Parquet scan; an empty list otherwise."""
+    try:
+        df.select(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    except AnalysisException:
+        return []
+    return [F.col("_metadata.file_path").asc(), F.col("_metadata.row_index").asc()]
+
+
 def consolidate(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """All batches of a feed as one table; first landed row per business key if any."""
+    """All batches of a feed as one table; first landed row per business key if any.
+
+    "First" is the earliest ``ingestion_timestamp``, then ``source_file``, then the
+    position in the landed files (so the first record of an export wins, as it came),
+    then the other columns, which makes the choice deterministic in every case.
+    """
     if not feed.business_key:
         return bronze
     tie_break = [c for c in bronze.columns if c not in feed.business_key and c not in LINEAGE]
-    return first_per_key(bronze, list(feed.business_key), ["ingestion_timestamp", "source_file", *tie_break])
+    order = ["ingestion_timestamp", "source_file", *file_position(bronze), *tie_break]
+    return first_per_key(bronze, list(feed.business_key), order)
 
 
 @dataclass(frozen=True)
@@ -39,7 +56,7 @@ def build_silver(spark: SparkSession, feed: Feed, bronze_path: str, staging_path
     Rows read and written are measured on the write job itself.
     """
     read, written = Observation(f"read_{feed.table}"), Observation(f"written_{feed.table}")
-    bronze = read_bronze(spark, bronze_path).observe(read, F.count(F.lit(1)).alias("n"))
+    bronze = read_bronze(spark, bronze_path, feed).observe(read, F.count(F.lit(1)).alias("n"))
     silver = consolidate(bronze, feed).observe(written, F.count(F.lit(1)).alias("n"))
     silver.write.mode("overwrite").parquet(staging_path)
     return Consolidation(feed.table, int(read.get["n"]), int(written.get["n"]))
@@ -78,7 +95,8 @@ def dedup_audit(bronze: DataFrame, feed: Feed) -> DataFrame:
     agg = bronze.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys"),
-        F.max(F.when(F.greatest(*[F.col(k).isNull() for k in keys]), 1).otherwise(0)).alias("null_key"),
+        F.max(F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), 1).otherwise(0))
+        .alias("null_key"),
     )
     kept = (F.col("distinct_keys") + F.coalesce(F.col("null_key"), F.lit(0))).cast("long")
     return agg.select(
