@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.plans import approx, audit, catalog, current, customers, geo, marketing, marts, sales
+from emporia.plans import runs
 from emporia.plans.layers import Layers
+from emporia.sources import gold
+from emporia.sources.gold import export_mart
 from emporia.sources.feeds import ECOMMERCE, FEEDS, feed
 from emporia.sources.layout import LakeLayout, SnapshotFolder, shared_work_dir
 from emporia.sources.silver import build_silver
@@ -328,3 +331,28 @@ def approx_delivery_quantiles(spark, tables_dir):
 
 def approx_top_sellers(spark, tables_dir):
     return approx.approx_top_sellers(layers(spark, tables_dir).items)
+
+
+# --- lake runs ----------------------------------------------------------------------
+
+def silver_consolidate_all(spark, tables_dir):
+    """Rebuild all ten silver tables from the extract's bronze batches into a fresh
+    lake; one row per feed with rows read and written."""
+    lake = LakeLayout(shared_work_dir(spark, "consolidate"))
+    return runs.consolidate(spark, SnapshotFolder(tables_dir), lake)
+
+
+def gold_publish_all(spark, tables_dir):
+    """Consolidate the extract into silver, then type it and publish every mart as
+    Parquet and CSV in a fresh lake; one row per mart with its row count."""
+    lake = LakeLayout(shared_work_dir(spark, "publish"))
+    runs.consolidate(spark, SnapshotFolder(tables_dir), lake)
+    return runs.publish(spark, Layers.from_staging(spark, lake), lake)
+
+
+def revenue_series(spark, tables_dir):
+    """Publish the daily revenue mart and read it back as a time series."""
+    lake = LakeLayout(shared_work_dir(spark, "revenue-series"))
+    lay = layers(spark, tables_dir)
+    export_mart(spark, marts.revenue_by_day(lay.orders, lay.items), lake.curated("revenue_by_day"), None, [])
+    return gold.revenue_series(spark, lake.curated("revenue_by_day"))

@@ -9,6 +9,7 @@ landing the same export twice therefore holds its rows twice.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,11 +26,18 @@ class FeedMissingError(FileNotFoundError):
         self.path = path
 
 
+# Spark's CSV reader turns a field equal to ``nullValue`` into null, and an unquoted
+# empty field arrives as ``nullValue`` while a quoted empty field ("") arrives as
+# ``emptyValue``.  Moving ``nullValue`` off the empty string to a character that exports
+# never contain keeps the two apart: an empty unquoted field is null, "" is empty text.
+NULL_MARKER = "\u0000"
+
+
 def read_export_csv(spark: SparkSession, path: str, free_text: bool = False) -> DataFrame:
     """Read a headed UTF-8 CSV export with every column as text.
 
     Fields are quoted with double quotes and a quote inside a field is doubled.  An empty
-    unquoted field is null.  ``free_text`` exports (review messages) hold line breaks
+    unquoted field is null, a quoted empty field is empty text, and padding is kept.  ``free_text`` exports (review messages) hold line breaks
     inside quoted fields and are read record by record (``multiLine``), which keeps a
     file in one task; the other exports stay splittable.
     """
@@ -42,6 +50,10 @@ def read_export_csv(spark: SparkSession, path: str, free_text: bool = False) ->
             .option("encoding", "UTF-8")
             .option("multiLine", free_text)
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", NULL_MARKER)
+            .option("emptyValue", "")
             .csv(path)
         )
     except AnalysisException as e:
@@ -81,11 +93,13 @@ def ingest_feed(
 ) -> Landing:
     """Land one export: read it as text, stamp lineage, append it under its day.
 
-    Returns the number of records landed, measured on the write itself.
+    ``source_file`` is the base name of ``source_csv`` (a file, or a folder holding the
+    export's parts).  Returns the number of records landed, measured on the write.
     """
     source = data_source or feed.domain
     rows = Observation(f"landed_{feed.table}")
-    landed = with_lineage(read_export_csv(spark, source_csv, feed.free_text), batch_time, source)
+    name = F.lit(posixpath.basename(source_csv.rstrip("/")))
+    landed = with_lineage(read_export_csv(spark, source_csv, feed.free_text), batch_time, source, name)
     (
         landed.observe(rows, F.count(F.lit(1)).alias("rows"))
         .write.mode("append")
