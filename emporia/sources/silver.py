@@ -33,14 +33,17 @@ def consolidate(bronze: DataFrame, feed: Feed) -> DataFrame:
     """All batches of a feed as one table; first landed row per business key if any.
 
     "First" is the earliest ``ingestion_timestamp``, then ``source_file``, then the
-    position in the landed files (so the first record of an export wins, as it came),
-    then the other columns, which makes the choice deterministic in every case.
+    position in the landed files (so the first record of an export wins, as it came).
+    When the rows do not come straight from landed files, the other columns break ties
+    instead, so the choice is deterministic in every case.  Ranking by file position
+    keeps the payload columns a plan does not use out of the deduplication shuffle.
     """
     if not feed.business_key:
         return bronze
-    tie_break = [c for c in bronze.columns if c not in feed.business_key and c not in LINEAGE]
-    order = ["ingestion_timestamp", "source_file", *file_position(bronze), *tie_break]
-    return first_per_key(bronze, list(feed.business_key), order)
+    position = file_position(bronze)
+    if not position:
+        position = [c for c in bronze.columns if c not in feed.business_key and c not in LINEAGE]
+    return first_per_key(bronze, list(feed.business_key), ["ingestion_timestamp", "source_file", *position])
 
 
 @dataclass(frozen=True)
