@@ -27,8 +27,9 @@ def _parts(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame
     checked = marked(docs, repeated_keys(same_length, start), start, flag)
 
     doubtful = checked.where(flag).withColumn(digest, F.unhex(F.sha2(text, 256)))
+    # Stored, so that the join below shuffles both sides and can split a large group of copies.
     groups = (doubtful.groupBy(digest)
-              .agg(F.max(id_column).alias(keep), F.count("*").alias(size)))
+              .agg(F.max(id_column).alias(keep), F.count("*").alias(size)).checkpoint())
     copies = without(doubtful.join(groups, digest), RESULTS if id_column not in RESULTS else ())
     alone = without(checked.where(~F.col(flag)), RESULTS)
     return (

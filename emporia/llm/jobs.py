@@ -3,10 +3,13 @@ folder that holds ``documents.parquet`` and its companion tables, and covers all
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from emporia.llm import exact_dedup, sharding
+from emporia.llm import exact_dedup, packing, sharding, token_files, tokens
 from emporia.llm.frames import text_bytes
+from emporia.sources.layout import shared_work_dir
 
 #: 24 equal shards: two regions of three racks with four shards each.
 SHARD_TREE = sharding.uniform_tree(regions=2, racks=3, shards=4)
@@ -33,3 +36,29 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     grown = sharding.assign_shards(placed, sharding.with_new_region(SHARD_TREE), shard_column="grown_shard")
     return sharding.number_slots(grown).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names on every machine."""
+    return f"{os.environ['TOKENIZER_DIR']}/{name}"
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written to token files and read back: place, length and checksum of each."""
+    path = shared_work_dir(spark, "token-files")
+    tokens.tokenize(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
+                    end_id=1).write.parquet(f"{path}/tokenized")
+    token_files.write_token_files(spark.read.parquet(f"{path}/tokenized"), f"{path}/files")
+    stored = token_files.read_token_files(spark, f"{path}/files")
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its checksum."""
+    pieces = packing.cut(tokens.tokenize(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0))
+    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens."""
+    return packed_pieces(table(spark, tables_dir, "documents"))
