@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from emporia.llm.frames import marked, repeated_keys, unused, without
+from emporia.llm.frames import marked, repeated_keys, stored, unused, without
 
 PREFIX_CHARACTERS = 256
 RESULTS = ("keep_id", "group_size", "kept")
@@ -28,8 +28,7 @@ def _parts(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame
 
     doubtful = checked.where(flag).withColumn(digest, F.unhex(F.sha2(text, 256)))
     # Stored, so that the join below shuffles both sides and can split a large group of copies.
-    groups = (doubtful.groupBy(digest)
-              .agg(F.max(id_column).alias(keep), F.count("*").alias(size)).checkpoint())
+    groups = stored(doubtful.groupBy(digest).agg(F.max(id_column).alias(keep), F.count("*").alias(size)), "copies")
     copies = without(doubtful.join(groups, digest), RESULTS if id_column not in RESULTS else ())
     alone = without(checked.where(~F.col(flag)), RESULTS)
     return (

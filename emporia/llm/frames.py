@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from emporia.sources.layout import shared_work_dir
+
 #: Bits of a repeated-key filter: 8 MiB in all, whatever the number of keys.
 FILTER_BITS = 1 << 26
 
@@ -22,6 +24,14 @@ def unused(df: DataFrame, *stems: str) -> list[str]:
     return names
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a table in the cluster's shared folder and read back.  That cuts the plan's
+    history: a lost executor costs no more than the step it was working on."""
+    path = shared_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_bytes(column: str) -> Column:
     """A text column as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(bytearray()))
@@ -29,13 +39,13 @@ def text_bytes(column: str) -> Column:
 
 def key_filter(keys: DataFrame, key: str) -> DataFrame:
     """A set of 64-bit keys as bitmap blocks (``block``, ``bits``) of at most ``FILTER_BITS``
-    bits together, stored in the checkpoint folder.  ``marked`` finds every key of the set and
+    bits together, stored in the shared folder.  ``marked`` finds every key of the set and
     few others."""
     position = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    return (keys.select(position.alias("position"))
-            .groupBy(F.bitmap_bucket_number("position").alias("block"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("position")).alias("bits"))
-            .checkpoint())
+    blocks = (keys.select(position.alias("position"))
+              .groupBy(F.bitmap_bucket_number("position").alias("block"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("position")).alias("bits")))
+    return stored(blocks, "key-filter")
 
 
 def repeated_keys(rows: DataFrame, key: Column) -> DataFrame:

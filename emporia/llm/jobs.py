@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from emporia.llm import exact_dedup, packing, sharding, token_files, tokens
+from emporia.llm import exact_dedup, near_dedup, packing, sharding, token_files, tokens
 from emporia.llm.frames import text_bytes
 from emporia.sources.layout import shared_work_dir
 
@@ -55,10 +55,16 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    pieces = packing.cut(tokens.tokenize(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0))
+    pieces = packing.cut(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
     return packed_pieces(table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its fingerprint and the smallest id of its group of near copies."""
+    groups = near_dedup.group_near_copies(table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
