@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, types as T
 
-from emporia.llm.frames import without
+from emporia.llm.frames import text_bytes, unused, without
+from emporia.llm.tokens import encoded
 
 SEQUENCE_TOKENS = 1024
 #: Pieces that are partitioned into windows together.
@@ -74,17 +75,21 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += 1
 
 
-def cut(docs: DataFrame, id_column: str = "doc_id", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces (``id_column``, ``start``, ``length``, ``ids``, ``doc_tokens``) of tokenised documents with
-    ``ids`` as ``tokens.tokenize`` gives them.  Each id lies in exactly one piece."""
-    rows = docs.select(id_column, "ids")
+def cut(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text",
+        capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Pieces (``id_column``, ``start``, ``length``, ``ids``, ``doc_tokens``) of the tokenised texts of ``docs``.
+
+    Each text's ids are followed by ``end_id``, so that null and empty texts have one piece too.  Each id
+    lies in exactly one piece.
+    """
+    rows = docs.select(id_column, text_bytes(text_column).alias(unused(docs, "content")[0]))
     schema = T.StructType([rows.schema[0], *(T.StructField(n, t) for n, t in (
         ("start", T.LongType()), ("length", T.LongType()), ("ids", T.BinaryType()), ("doc_tokens", T.LongType())))])
 
     def run(batches):
-        for batch in batches:
+        for owners, docs_ids in encoded(batches, tokenizer_file, end_id):
             owner, start, length, ids, total = [], [], [], [], []
-            for i, doc in enumerate(batch.column(1).to_pylist()):
+            for i, doc in enumerate(docs_ids):
                 tokens, at = len(doc) // 4, 0
                 while at < tokens:
                     size = capacity if tokens - at >= capacity else min(capacity // 4, tokens - at)
@@ -95,7 +100,7 @@ def cut(docs: DataFrame, id_column: str = "doc_id", capacity: int = SEQUENCE_TOK
                     total.append(tokens)
                     at += size
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(start, pa.int64()),
+                [owners.take(pa.array(owner, pa.int64())), pa.array(start, pa.int64()),
                  pa.array(length, pa.int64()), pa.array(ids, pa.binary()), pa.array(total, pa.int64())],
                 names=schema.names)
 

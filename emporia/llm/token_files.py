@@ -8,7 +8,7 @@ A folder of token files holds
 
 * ``ranks``   one row per id that occurs: ``rank``, ``id``;
 * ``tokens``  files in ascending order of document id, each with the columns ``shard`` (the file's
-  number), document id, ``shard_start`` (ids before the document in its file), ``n_tokens``,
+  number), ``shard_start`` (ids before the document in its file), document id, ``n_tokens``,
   ``control`` and ``data``.
 """
 
@@ -72,25 +72,29 @@ def write_token_files(tokens: DataFrame, path: str, id_column: str = "doc_id") -
     rank_of[ranks["id"]] = ranks["rank"]
     shared = spark.sparkContext.broadcast(rank_of)
     rows = tokens.select(id_column, "ids")
-    names = ("shard", id_column, "shard_start", "n_tokens", "control", "data")
-    kinds = (T.IntegerType(), rows.schema[0].dataType, T.LongType(), T.LongType(), T.BinaryType(), T.BinaryType())
-    schema = T.StructType([T.StructField(n, t) for n, t in zip(names, kinds)])
+    coded = T.StructType([rows.schema[0], T.StructField("n_tokens", T.LongType()),
+                          T.StructField("control", T.BinaryType()), T.StructField("data", T.BinaryType())])
+    placed = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("shard_start", T.LongType()), *coded])
 
     def encode(batches):
+        for batch in batches:
+            ids = [np.frombuffer(i, "<u4") for i in batch.column(1).to_pylist()]
+            control, data = zip(*(encode_ranks(shared.value[i]) for i in ids)) if ids else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array(control, pa.binary()),
+                 pa.array(data, pa.binary())], names=coded.names)
+
+    def place(batches):
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [shared.value[np.frombuffer(i, "<u4")] for i in batch.column(1).to_pylist()]
-            counts = np.array([len(i) for i in ids], np.int64)
+            counts = batch.column(1).to_numpy()
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())
-            coded = [encode_ranks(i) for i in ids]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), shard, np.int32)), batch.column(0), pa.array(starts), pa.array(counts),
-                 pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
-                names=list(names))
+                [pa.array(np.full(len(counts), shard, np.int32)), pa.array(starts), *batch.columns], names=placed.names)
 
-    (rows.repartitionByRange(id_column).sortWithinPartitions(id_column, "ids")
-     .mapInArrow(encode, schema).write.parquet(f"{path}/tokens"))
+    (rows.mapInArrow(encode, coded).repartitionByRange(id_column).sortWithinPartitions(id_column, "data")
+     .mapInArrow(place, placed).write.parquet(f"{path}/tokens"))
 
 
 def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
@@ -104,7 +108,7 @@ def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     shards = (stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
               .select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")))
-    rows = stored.join(shards, "shard").select(
+    rows = stored.join(F.broadcast(shards), "shard").select(
         id_column, (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "control", "data")
     schema = T.StructType([*rows.schema[:3], T.StructField("ids", T.BinaryType())])
 

@@ -29,27 +29,35 @@ class WordCache:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        one, two = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", "a a"))
-        self.drops_spaces = two == one + one
+        one, two, capital = map(self._whole, ("a", "a a", "A"))
+        self.drops_spaces, self.drops_case = two == one + one, capital == one
+        #: What stands between words that are encoded together; its id occurs in no other word.
+        self.border = " \x01 " if self.drops_spaces else "\n"
+        self.border_id = np.frombuffer(self._whole(self.border), "<u4")[0]
         self.known: dict = {}
 
     def _learn(self, words: set, before: str = "") -> None:
         """Store the ids of new words.  A word that ends in white space may share a token with what
         follows, so it is stored as None, and texts with such words are encoded whole."""
         new = [w for w in words if w not in self.known]
-        if not new:
-            return
         texts = [w.decode() for w in new] if self.drops_spaces else [before + w for w in new]
-        coded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(coded.ids, "<u4").tobytes()
-        ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(new)), side="right") * 4
-        start = 0
-        for word, text, end in zip(new, texts, ends.tolist()):
-            self.known[word] = ids[start:end] if self.drops_spaces or text[-1:].strip() else None
-            start = end
+        plain = [i for i, w in enumerate(new) if len(w.split()) == 1 and w[-1:].strip()]
+        ids = np.array(self._ids(self.border.join([texts[i] for i in plain] + [""])), "<u4")
+        ends = np.flatnonzero(ids == self.border_id)
+        if len(ends) == len(plain):
+            ids, start = ids.tobytes(), 0
+            for i, end in zip(plain, (ends * 4).tolist()):
+                self.known[new[i]] = ids[start:end]
+                start = end + 4
+        for word, text in zip(new, texts):
+            if word not in self.known:
+                self.known[word] = self._whole(text) if self.drops_spaces or text[-1:].strip() else None
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self._ids(text), "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(texts), 64):
@@ -59,7 +67,7 @@ class WordCache:
             yield from self._words(some) if self.drops_spaces else self._spaced_words(some)
 
     def _words(self, texts: list[bytes]) -> Iterator[bytes]:
-        split = [t.split() for t in texts]
+        split = [(t.lower() if self.drops_case else t).split() for t in texts]
         self._learn(set().union(*split))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
@@ -87,25 +95,28 @@ def encoder(path: str) -> WordCache:
     return _caches[path]
 
 
+def encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """The first column of ``batches`` and the ids of the texts in the second, each with ``end_id`` after
+    it, a few hundred rows at a time."""
+    encode, end = encoder(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            part = batch.slice(start, 256)
+            yield part.column(0), [ids + end for ids in encode(part.column(1).to_pylist())]
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
-    """``id_column``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every row, each
-    text followed by ``end_id``.  A null or empty text gives the end id alone.
+    """``id_column`` and ``ids`` (little-endian unsigned 32-bit) of every row, each text followed by
+    ``end_id``.  A null or empty text gives the end id alone.
 
     ``tokenizer_file`` must exist on every executor.
     """
-    end = np.array([end_id], "<u4").tobytes()
     rows = docs.select(id_column, text_bytes(text_column).alias(unused(docs, "content")[0]))
-    schema = T.StructType([rows.schema[0], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([rows.schema[0], T.StructField("ids", T.BinaryType())])
 
     def run(batches):
-        encode = encoder(tokenizer_file).encode
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                ids = [i + end for i in encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    names=[id_column, "n_tokens", "ids"])
+        for owners, ids in encoded(batches, tokenizer_file, end_id):
+            yield pa.RecordBatch.from_arrays([owners, pa.array(ids, pa.binary())], names=schema.names)
 
     return rows.mapInArrow(run, schema)
