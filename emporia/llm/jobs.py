@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from emporia.llm import exact_dedup, near_dedup, packing, sharding, token_files, tokens
+from emporia.llm import exact_dedup, near_dedup, packing, sharding, token_files
 from emporia.llm.frames import text_bytes
 from emporia.sources.layout import shared_work_dir
 
@@ -46,10 +46,8 @@ def tokenizer_file(name: str) -> str:
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written to token files and read back: place, length and checksum of each."""
     path = shared_work_dir(spark, "token-files")
-    tokens.tokenize(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
-                    end_id=1).write.parquet(f"{path}/tokenized")
-    token_files.write_token_files(spark.read.parquet(f"{path}/tokenized"), f"{path}/files")
-    stored = token_files.read_token_files(spark, f"{path}/files")
+    token_files.write_token_files(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 1, path)
+    stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

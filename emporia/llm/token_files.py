@@ -7,8 +7,8 @@ decodes a document with one table lookup per four ids and no branches.
 A folder of token files holds
 
 * ``ranks``   one row per id that occurs: ``rank``, ``id``;
-* ``tokens``  files in ascending order of document id, each with the columns ``shard`` (the file's
-  number), ``shard_start`` (ids before the document in its file), document id, ``n_tokens``,
+* ``tokens``  rows in ascending order of document id with the columns ``shard`` (a range of document
+  ids), ``shard_start`` (token ids before the document in its shard), document id, ``n_tokens``,
   ``control`` and ``data``.
 """
 
@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from emporia.llm.tokens import tokenize
+
 #: Bytes taken by each of the four ranks that a control byte describes.
 CODE_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -59,42 +62,46 @@ def rank_ids(tokens: DataFrame) -> DataFrame:
     return counts.select((F.row_number().over(by_count) - 1).cast("long").alias("rank"), "id")
 
 
-def write_token_files(tokens: DataFrame, path: str, id_column: str = "doc_id") -> None:
-    """Store ``tokens`` (``id_column``, ``ids`` as ``tokens.tokenize`` gives them) in the folder ``path``.
+def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: str, id_column: str = "doc_id",
+                      text_column: str = "text") -> None:
+    """Tokenise ``docs`` and store them in the folder ``path``; ``end_id`` follows each text.
 
-    ``tokens`` is read three times, so it should be stored.  Null ids come first; rows that repeat
-    an id stay separate.
+    Null ids come first; rows that repeat an id stay separate.  The texts are put in order before they
+    are tokenised, once; their ids wait in ``path``/ids until the ranks are known.
     """
-    spark = tokens.sparkSession
+    spark = docs.sparkSession
+    ordered = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column, text_column)
+    tokens = tokenize(ordered, tokenizer_file, end_id, id_column, text_column)
+    placed = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("shard_start", T.LongType()),
+                           tokens.schema[0], T.StructField("n_tokens", T.LongType()), tokens.schema[1]])
+
+    def place(batches):
+        shard, start = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            counts = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // 4
+            starts = start + np.cumsum(counts) - counts
+            start += int(counts.sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(counts), shard, np.int32)), pa.array(starts), batch.column(0), pa.array(counts),
+                 batch.column(1)], names=placed.names)
+
+    tokens.mapInArrow(place, placed).write.parquet(f"{path}/ids")
+    tokens = spark.read.parquet(f"{path}/ids")
     rank_ids(tokens).write.parquet(f"{path}/ranks")
     ranks = spark.read.parquet(f"{path}/ranks").toPandas()  # bounded by the vocabulary
     rank_of = np.zeros(int(ranks["id"].max()) + 1 if len(ranks) else 0, np.uint32)
     rank_of[ranks["id"]] = ranks["rank"]
     shared = spark.sparkContext.broadcast(rank_of)
-    rows = tokens.select(id_column, "ids")
-    coded = T.StructType([rows.schema[0], T.StructField("n_tokens", T.LongType()),
-                          T.StructField("control", T.BinaryType()), T.StructField("data", T.BinaryType())])
-    placed = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("shard_start", T.LongType()), *coded])
+    coded = T.StructType([*placed[:4], T.StructField("control", T.BinaryType()), T.StructField("data", T.BinaryType())])
 
     def encode(batches):
         for batch in batches:
-            ids = [np.frombuffer(i, "<u4") for i in batch.column(1).to_pylist()]
-            control, data = zip(*(encode_ranks(shared.value[i]) for i in ids)) if ids else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array(control, pa.binary()),
-                 pa.array(data, pa.binary())], names=coded.names)
-
-    def place(batches):
-        shard, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            counts = batch.column(1).to_numpy()
-            starts = start + np.cumsum(counts) - counts
-            start += int(counts.sum())
+            codes = [encode_ranks(shared.value[np.frombuffer(i, "<u4")]) for i in batch.column(4).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(counts), shard, np.int32)), pa.array(starts), *batch.columns], names=placed.names)
+                [*batch.columns[:4], pa.array([c for c, _ in codes], pa.binary()),
+                 pa.array([d for _, d in codes], pa.binary())], names=coded.names)
 
-    (rows.mapInArrow(encode, coded).repartitionByRange(id_column).sortWithinPartitions(id_column, "data")
-     .mapInArrow(place, placed).write.parquet(f"{path}/tokens"))
+    tokens.mapInArrow(encode, coded).sortWithinPartitions("shard", "shard_start").write.parquet(f"{path}/tokens")
 
 
 def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
@@ -105,7 +112,7 @@ def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id")
     id_of[ranks["rank"]] = ranks["id"]
     shared = spark.sparkContext.broadcast(id_of)
     stored = spark.read.parquet(f"{path}/tokens")
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     shards = (stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
               .select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")))
     rows = stored.join(F.broadcast(shards), "shard").select(
