@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from emporia.llm import exact_dedup, near_dedup, packing, sharding, token_files
+from emporia.llm import exact_dedup, near_dedup, packing, passages, quality, sharding, token_files
 from emporia.llm.frames import text_bytes
 from emporia.sources.layout import shared_work_dir
 
@@ -66,3 +66,30 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint and the smallest id of its group of near copies."""
     groups = near_dedup.group_near_copies(table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+#: A document is rejected if it is good with a smaller probability than this.
+LEAST_QUALITY = 0.3
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
+    """The classifier fitted on the labelled documents, but for the fifth held out to measure it."""
+    labels = table(spark, tables_dir, "labels").where(~held_out())
+    return quality.fit(table(spark, tables_dir, "documents"), labels)
+
+
+def held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether that suffices to keep it."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.with_quality(docs, quality_model(spark, tables_dir)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words, those removed as repeated passages, and a digest of what is left."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
