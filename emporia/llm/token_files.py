@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from emporia.llm.tokens import tokenize
+from emporia.llm.frames import text_bytes, unused
+from emporia.llm.tokens import encoded
 
 #: Bytes taken by each of the four ranks that a control byte describes.
 CODE_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
@@ -66,26 +66,27 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
                       text_column: str = "text") -> None:
     """Tokenise ``docs`` and store them in the folder ``path``; ``end_id`` follows each text.
 
-    Null ids come first; rows that repeat an id stay separate.  The texts are put in order before they
+    ``tokenizer_file`` must exist on every executor.  A null or empty text gives the end id alone.  Null ids come first; rows that repeat an id stay separate.  The texts are put in order before they
     are tokenised, once; their ids wait in ``path``/ids until the ranks are known.
     """
     spark = docs.sparkSession
-    ordered = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column, text_column)
-    tokens = tokenize(ordered, tokenizer_file, end_id, id_column, text_column)
+    content = unused(docs, "content")[0]
+    ordered = (docs.select(id_column, text_bytes(text_column).alias(content))
+               .repartitionByRange(id_column).sortWithinPartitions(id_column, content))
     placed = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("shard_start", T.LongType()),
-                           tokens.schema[0], T.StructField("n_tokens", T.LongType()), tokens.schema[1]])
+                           ordered.schema[0], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def place(batches):
         shard, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            counts = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // 4
+        for owners, ids in encoded(batches, tokenizer_file, end_id):
+            counts = np.array([len(i) // 4 for i in ids], np.int64)
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(counts), shard, np.int32)), pa.array(starts), batch.column(0), pa.array(counts),
-                 batch.column(1)], names=placed.names)
+                [pa.array(np.full(len(counts), shard, np.int32)), pa.array(starts), owners, pa.array(counts),
+                 pa.array(ids, pa.binary())], names=placed.names)
 
-    tokens.mapInArrow(place, placed).write.parquet(f"{path}/ids")
+    ordered.mapInArrow(place, placed).write.parquet(f"{path}/ids")
     tokens = spark.read.parquet(f"{path}/ids")
     rank_ids(tokens).write.parquet(f"{path}/ranks")
     ranks = spark.read.parquet(f"{path}/ranks").toPandas()  # bounded by the vocabulary

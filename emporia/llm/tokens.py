@@ -12,13 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, types as T
 from tokenizers import Tokenizer
 
-from emporia.llm.frames import text_bytes, unused
-
 #: Distinct words that a worker remembers before it starts afresh (about 150 bytes each).
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_500_000
 
 
 class WordCache:
@@ -103,20 +100,3 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int)
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
             yield part.column(0), [ids + end for ids in encode(part.column(1).to_pylist())]
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
-             text_column: str = "text") -> DataFrame:
-    """``id_column`` and ``ids`` (little-endian unsigned 32-bit) of every row, each text followed by
-    ``end_id``.  A null or empty text gives the end id alone.
-
-    ``tokenizer_file`` must exist on every executor.
-    """
-    rows = docs.select(id_column, text_bytes(text_column).alias(unused(docs, "content")[0]))
-    schema = T.StructType([rows.schema[0], T.StructField("ids", T.BinaryType())])
-
-    def run(batches):
-        for owners, ids in encoded(batches, tokenizer_file, end_id):
-            yield pa.RecordBatch.from_arrays([owners, pa.array(ids, pa.binary())], names=schema.names)
-
-    return rows.mapInArrow(run, schema)
