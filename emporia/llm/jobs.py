@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from emporia.llm import exact_dedup, near_dedup, packing, passages, quality, sharding, token_files
+from emporia.llm import exact_dedup, mixing, near_dedup, packing, passages, quality, sharding, token_files, vector_search
 from emporia.llm.frames import text_bytes
 from emporia.sources.layout import shared_work_dir
 
@@ -93,3 +93,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's words, those removed as repeated passages, and a digest of what is left."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return passages.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    found = vector_search.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed by domain (a source's name less its number), language and source; tokens are
+    counted as words."""
+    levels = {"domain": F.regexp_replace("source", r"\d+$", ""), "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix(docs, levels, F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents a mixture as large as the corpus consists of, and in which epochs."""
+    return mixed(table(spark, tables_dir, "documents")).select("doc_id", "lang", "source", "epoch")
