@@ -8,7 +8,6 @@ from emporia.functions.parse import (
     is_number_text,
     is_timestamp_text,
     money,
-    money_sum,
 )
 from emporia.functions.calendar import (
     day_of,
@@ -23,7 +22,7 @@ from emporia.functions.geo import zip_key, great_circle_km
 __all__ = [
     "strip", "is_padded", "WHITESPACE",
     "parse_number", "parse_timestamp", "parse_date", "is_number_text", "is_timestamp_text",
-    "money", "money_sum",
+    "money",
     "day_of", "date_parts", "elapsed_days", "elapsed_hours", "whole_days_between", "midnight",
     "zip_key", "great_circle_km",
 ]

@@ -18,9 +18,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Money is summed as a decimal so that totals do not depend on partitioning; six
-# fractional digits hold every exported amount exactly.
-MONEY_TYPE = DecimalType(30, 6)
+# Money is summed as a decimal so that totals do not depend on partitioning.  Amounts have up to
+# 20 digits before the point and 10 after it.
+MONEY_TYPE = DecimalType(30, 10)
 
 
 def _col(col: Column | str) -> Column:
@@ -38,9 +38,10 @@ def is_timestamp_text(col: Column | str) -> Column:
 
 
 def parse_number(col: Column | str) -> Column:
-    """Text to double; anything that is not a plain decimal number becomes null."""
+    """Text to double; anything that is not a plain decimal number, or too large for a double, becomes null."""
     s = strip(_col(col))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    number = s.try_cast("double")
+    return F.when(s.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def parse_timestamp(col: Column | str) -> Column:
@@ -57,11 +58,5 @@ def parse_date(col: Column | str) -> Column:
 
 
 def money(col: Column | str) -> Column:
-    """A parsed (double) amount as an exact decimal, ready to be summed."""
-    return _col(col).cast(MONEY_TYPE)
-
-
-def money_sum(col: Column | str) -> Column:
-    """Exact decimal sum of a double amount, returned as double; 0.0 when every value of
-    the group is null (an empty sum is zero, not unknown)."""
-    return F.coalesce(F.sum(money(col)), F.lit(0)).cast("double")
+    """A parsed (double) amount as an exact decimal, ready to be summed; null if it is out of range."""
+    return _col(col).try_cast(MONEY_TYPE)

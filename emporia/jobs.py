@@ -26,6 +26,13 @@ def layers(spark: SparkSession, tables_dir: str) -> Layers:
     return Layers.from_snapshots(spark, tables_dir)
 
 
+def stored_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` stored as a table of a fresh lake, as written."""
+    path = LakeLayout(shared_work_dir(spark, name)).table(name)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- silver -------------------------------------------------------------------------
 
 def silver_table(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
@@ -63,54 +70,25 @@ def typed_categories(spark, tables_dir): return layers(spark, tables_dir).typed(
 
 # --- gold marts ---------------------------------------------------------------------
 
-def dim_date(spark, tables_dir):
-    return marts.dim_date(layers(spark, tables_dir).orders)
-
-
-def orders_by_day(spark, tables_dir):
-    return marts.orders_by_day(layers(spark, tables_dir).orders)
-
-
-def order_status_share(spark, tables_dir):
-    return marts.order_status_share(layers(spark, tables_dir).orders)
-
-
-def delivery_kpis(spark, tables_dir):
-    return marts.delivery_kpis(layers(spark, tables_dir).orders)
-
-
-def revenue_by_day(spark, tables_dir):
-    lay = layers(spark, tables_dir)
-    return marts.revenue_by_day(lay.orders, lay.items)
-
-
-def aov_by_day(spark, tables_dir):
-    lay = layers(spark, tables_dir)
-    return marts.aov_by_day(lay.orders, lay.items)
-
-
-def payment_mix_by_day(spark, tables_dir):
-    lay = layers(spark, tables_dir)
-    return marts.payment_mix_by_day(lay.orders, lay.payments)
-
-
-def review_score_by_day(spark, tables_dir):
-    lay = layers(spark, tables_dir)
-    return marts.review_score_by_day(lay.orders, lay.reviews)
+def published(spark: SparkSession, tables_dir: str, mart: str) -> DataFrame:
+    """Publish one mart as Parquet and sorted CSV in a fresh lake; return what was written."""
+    lake = LakeLayout(shared_work_dir(spark, mart))
+    rows = marts.build_marts(layers(spark, tables_dir))[mart]()
+    export_mart(spark, rows, lake.curated(mart), lake.curated_csv(mart), marts.sort_columns(marts.MART_SORT[mart]))
+    return spark.read.parquet(lake.curated(mart))
 
 
-def customers_by_state(spark, tables_dir):
-    return marts.customers_by_state(layers(spark, tables_dir).customers)
-
-
-def orders_by_state(spark, tables_dir):
-    lay = layers(spark, tables_dir)
-    return marts.orders_by_state(lay.orders, lay.customers)
-
-
-def delivery_kpis_by_state(spark, tables_dir):
-    lay = layers(spark, tables_dir)
-    return marts.delivery_kpis_by_state(lay.orders, lay.customers)
+def dim_date(spark, tables_dir): return published(spark, tables_dir, "dim_date")
+def orders_by_day(spark, tables_dir): return published(spark, tables_dir, "orders_by_day")
+def order_status_share(spark, tables_dir): return published(spark, tables_dir, "order_status_share")
+def delivery_kpis(spark, tables_dir): return published(spark, tables_dir, "delivery_kpis")
+def revenue_by_day(spark, tables_dir): return published(spark, tables_dir, "revenue_by_day")
+def aov_by_day(spark, tables_dir): return published(spark, tables_dir, "aov_by_day")
+def payment_mix_by_day(spark, tables_dir): return published(spark, tables_dir, "payment_mix_by_day")
+def review_score_by_day(spark, tables_dir): return published(spark, tables_dir, "review_score_by_day")
+def customers_by_state(spark, tables_dir): return published(spark, tables_dir, "customers_by_state")
+def orders_by_state(spark, tables_dir): return published(spark, tables_dir, "orders_by_state")
+def delivery_kpis_by_state(spark, tables_dir): return published(spark, tables_dir, "delivery_kpis_by_state")
 
 
 # --- operational reports ------------------------------------------------------------
@@ -145,7 +123,8 @@ def duplicate_rows_report(spark, tables_dir):
 
 
 def data_quality_report(spark, tables_dir):
-    return audit.data_quality_report(_bronze_by_feed(layers(spark, tables_dir), ECOMMERCE))
+    report = audit.data_quality_report(_bronze_by_feed(layers(spark, tables_dir), ECOMMERCE))
+    return stored_table(spark, report, "data_quality_report")
 
 
 def late_arrivals(spark, tables_dir):
@@ -175,7 +154,7 @@ def orders_without_lines(spark, tables_dir):
 # --- current state and history ------------------------------------------------------
 
 def orders_upsert_latest(spark, tables_dir):
-    return current.orders_current(layers(spark, tables_dir).bronze("orders"))
+    return stored_table(spark, current.orders_current(layers(spark, tables_dir).bronze("orders")), "orders_current")
 
 
 def customers_latest(spark, tables_dir):
@@ -187,7 +166,8 @@ def status_transitions(spark, tables_dir):
 
 
 def order_status_history(spark, tables_dir):
-    return current.order_status_history(layers(spark, tables_dir).bronze("orders"))
+    history = current.order_status_history(layers(spark, tables_dir).bronze("orders"))
+    return stored_table(spark, history, "order_status_history")
 
 
 # --- sales, payments, deliveries, reviews --------------------------------------------
@@ -346,7 +326,7 @@ def gold_publish_all(spark, tables_dir):
     """Consolidate the extract into silver, then type it and publish every mart as
     Parquet and CSV in a fresh lake; one row per mart with its row count."""
     lake = LakeLayout(shared_work_dir(spark, "publish"))
-    runs.consolidate(spark, SnapshotFolder(tables_dir), lake)
+    runs.consolidate(spark, SnapshotFolder(tables_dir), lake, skip_absent=True)
     return runs.publish(spark, Layers.from_staging(spark, lake), lake)
 
 

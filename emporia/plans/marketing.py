@@ -52,8 +52,8 @@ def campaign_category_revenue(campaigns: DataFrame, orders: DataFrame, items: Da
     revenue of items of that category purchased between its start and end dates
     (inclusive; no end date means still running), with the campaign's spend.
 
-    Items are reduced to (category, day, order) before the range join, so the join
-    compares campaigns with one row per order and day instead of one per item."""
+    Items are reduced to (category, day, order), and campaigns are spread over the days they run, so
+    that a sale only meets the campaigns of its own category and day."""
     camp = campaigns_latest(campaigns).select(
         "campaign_id",
         strip("product_category_name").alias("category"),
@@ -75,8 +75,11 @@ def campaign_category_revenue(campaigns: DataFrame, orders: DataFrame, items: Da
         .agg(F.count(F.lit(1)).alias("n"), F.sum(money("price") + money("freight_value")).alias("t"))
         .join(refs, "order_id")
     )
-    in_window = (F.col("day") >= F.col("start")) & (F.col("end").isNull() | (F.col("day") <= F.col("end")))
-    hits = camp.join(sold, "category").where(in_window).groupBy("campaign_id").agg(
+    last_day = F.lit(orders.agg(F.max(day_of("order_purchase_timestamp"))).first()[0]).cast("date")
+    until = F.least(F.coalesce("end", last_day), last_day)
+    days = camp.where(F.col("start") <= until).select(
+        "campaign_id", "category", F.explode(F.sequence("start", until)).alias("day"))
+    hits = days.join(sold, ["category", "day"]).groupBy("campaign_id").agg(
         F.sum(F.col("n") * F.col("m")).alias("items"),
         F.count_distinct("order_id").alias("orders"),
         F.sum(F.col("t") * F.col("m")).alias("revenue"),

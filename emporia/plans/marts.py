@@ -24,7 +24,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from emporia.functions.calendar import date_parts, day_of, elapsed_days
-from emporia.functions.parse import money
+from emporia.functions.parse import MONEY_TYPE, money
 from emporia.operators.aggregate import ratio, share_of_total
 from emporia.operators.quantile import exact_median
 
@@ -47,10 +47,10 @@ def dated_order_ids(orders: DataFrame) -> DataFrame:
 
 
 def item_total(items: DataFrame) -> Column:
-    """Price plus freight as an exact decimal; null when either is null.  A table
-    without a freight column is taken as free shipping."""
-    freight = money("freight_value") if "freight_value" in items.columns else F.lit(0).cast("decimal(30,6)")
-    return money("price") + freight
+    """Price plus freight as an exact decimal; null when either is null.  A column that the
+    table lacks counts as zero."""
+    price, freight = (money(c) if c in items.columns else F.lit(0).cast(MONEY_TYPE) for c in ("price", "freight_value"))
+    return price + freight
 
 
 def item_totals_per_order(items: DataFrame) -> DataFrame:

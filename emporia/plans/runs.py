@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia.plans.layers import Layers
 from emporia.plans.marts import MART_SORT, build_marts, sort_columns
-from emporia.sources.bronze import ingest_all, landings_frame
+from emporia.sources.bronze import FeedMissingError, ingest_all, landings_frame
 from emporia.sources.feeds import FEEDS, Feed
 from emporia.sources.gold import export_mart
 from emporia.sources.layout import LakeLayout, SnapshotFolder
@@ -30,9 +30,16 @@ def ingest(spark: SparkSession, exports_dir: str, lake: LakeLayout, batch_time:
 
 
 def consolidate(spark: SparkSession, bronze: LakeLayout | SnapshotFolder, lake: LakeLayout,
-                feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
-    """Rebuild every silver table of ``lake`` from the bronze batches at ``bronze``."""
-    results = [build_silver(spark, f, bronze.bronze(f), lake.staging(f)) for f in feeds]
+                feeds: tuple[Feed, ...] = FEEDS, skip_absent: bool = False) -> DataFrame:
+    """Rebuild every silver table of ``lake`` from the bronze batches at ``bronze``.  A feed without any
+    is an error, unless ``skip_absent`` allows it and the feed is optional."""
+    results = []
+    for f in feeds:
+        try:
+            results.append(build_silver(spark, f, bronze.bronze(f), lake.staging(f)))
+        except FeedMissingError:
+            if f.required or not skip_absent:
+                raise
     return consolidations_frame(spark, results)
 
 

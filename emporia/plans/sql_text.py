@@ -26,7 +26,7 @@ def timestamp(c: str) -> str:
 
 
 def money(c: str) -> str:
-    return f"CAST({c} AS DECIMAL(30,6))"
+    return f"CAST({c} AS DECIMAL(30,10))"
 
 
 LINEAGE = "ingestion_timestamp, ingestion_date, source_file, data_source"

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from emporia.sources.feeds import FEEDS, Feed, canonical_order
+from emporia.sources.layout import is_missing
 
 
 class FeedMissingError(FileNotFoundError):
@@ -33,13 +34,12 @@ class FeedMissingError(FileNotFoundError):
 NULL_MARKER = "\u0000"
 
 
-def read_export_csv(spark: SparkSession, path: str, free_text: bool = False) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed UTF-8 CSV export with every column as text.
 
     Fields are quoted with double quotes and a quote inside a field is doubled.  An empty
-    unquoted field is null, a quoted empty field is empty text, and padding is kept.  ``free_text`` exports (review messages) hold line breaks
-    inside quoted fields and are read record by record (``multiLine``), which keeps a
-    file in one task; the other exports stay splittable.
+    unquoted field is null, a quoted empty field is empty text, and padding is kept.  Quoted fields
+    may hold line breaks, so each file is read by one task; large exports should arrive in parts.
     """
     try:
         return (
@@ -48,7 +48,7 @@ def read_export_csv(spark: SparkSession, path: str, free_text: bool = False) ->
             .option("quote", '"')
             .option("escape", '"')
             .option("encoding", "UTF-8")
-            .option("multiLine", free_text)
+            .option("multiLine", True)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -57,6 +57,8 @@ def read_export_csv(spark: SparkSession, path: str, free_text: bool = False) ->
             .csv(path)
         )
     except AnalysisException as e:
+        if not is_missing(e):
+            raise
         raise FeedMissingError(path, "export not found") from e
 
 
@@ -99,7 +101,7 @@ def ingest_feed(
     source = data_source or feed.domain
     rows = Observation(f"landed_{feed.table}")
     name = F.lit(posixpath.basename(source_csv.rstrip("/")))
-    landed = with_lineage(read_export_csv(spark, source_csv, feed.free_text), batch_time, source, name)
+    landed = with_lineage(read_export_csv(spark, source_csv), batch_time, source, name)
     (
         landed.observe(rows, F.count(F.lit(1)).alias("rows"))
         .write.mode("append")
@@ -130,29 +132,33 @@ def landings_frame(spark: SparkSession, landings: list[Landing]) -> DataFrame:
     )
 
 
+def streamed(path: str) -> str:
+    """Where continuous landing puts its files: beside the batches at ``path``, because its log hides
+    files that it did not write itself."""
+    return f"{path.rstrip('/')}_streamed"
+
+
 def read_bronze(spark: SparkSession, path: str, feed: Feed | None = None) -> DataFrame:
-    """Every landed batch below a feed's bronze location, columns aligned by name.
+    """Every batch landed at a feed's bronze location, continuously or not, columns aligned by name.
 
     Batches whose column sets differ are merged (absent columns read as null).  The
     payload columns come first (in the feed's export order when ``feed`` is given),
     then the lineage columns in canonical order.  A missing
     location, or one without any landed batch, is an error naming the path.
     """
-    try:
-        df = spark.read.option("mergeSchema", True).parquet(path)
-    except AnalysisException as e:
-        raise FeedMissingError(path, "no landed batch") from e
+    parts = []
+    for place in (path, streamed(path)):
+        try:
+            parts.append(spark.read.option("mergeSchema", True).parquet(place))
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
+    if not parts:
+        raise FeedMissingError(path, "no landed batch")
+    df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
     return df.select(*canonical_order(df.columns, feed))
 
 
-def align_batches(frames: list[DataFrame]) -> DataFrame:
-    """Union batches by column name; a column absent from a batch is null there."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out.select(*canonical_order(out.columns))
-
-
 def batches_listing(bronze: DataFrame, feed_name: str) -> DataFrame:
     """Landed batches of one feed: one row per (ingestion_timestamp, source_file) with
     its day and row count."""

@@ -24,7 +24,6 @@ class Feed:
     timestamps: tuple[str, ...] = ()
     business_key: tuple[str, ...] = ()
     required: bool = True
-    free_text: bool = False
     columns: tuple[str, ...] = ()
 
     @property
@@ -127,7 +126,6 @@ REVIEWS = Feed(
     strip=("review_id", "order_id"),
     numbers=("review_score",),
     timestamps=("review_creation_date", "review_answer_timestamp"),
-    free_text=True,
     columns=(
         "review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
         "review_creation_date", "review_answer_timestamp",

@@ -34,8 +34,8 @@ def export_mart(spark: SparkSession, df: DataFrame, parquet_path: str, csv_path:
     df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(parquet_path)
     if csv_path is not None:
         written = spark.read.parquet(parquet_path)
-        ordered = written.orderBy(*sort) if sort else written
-        write_csv(ordered.coalesce(1), csv_path)
+        one = written.repartition(1)
+        write_csv(one.sortWithinPartitions(*sort) if sort else one, csv_path)
     return int(rows.get["rows"])
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from emporia.sources.feeds import Feed
@@ -55,6 +56,11 @@ class SnapshotFolder:
         return f"{self.folder}/{feed.table}.parquet"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a table could not be read because it does not exist or holds no file yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run, below the cluster's shared checkpoint folder.
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from emporia.operators.dedup import first_per_key
 from emporia.sources.bronze import FeedMissingError, read_bronze
-from emporia.sources.feeds import FEEDS, LINEAGE, Feed
+from emporia.sources.feeds import LINEAGE, Feed
+from emporia.sources.layout import is_missing
 
 
 def file_position(df: DataFrame) -> list:
@@ -65,11 +66,6 @@ def build_silver(spark: SparkSession, feed: Feed, bronze_path: str, staging_path
     return Consolidation(feed.table, int(read.get["n"]), int(written.get["n"]))
 
 
-def consolidate_all(spark: SparkSession, layout, feeds: tuple[Feed, ...] = FEEDS) -> list[Consolidation]:
-    """Rebuild every silver table from bronze; a feed without bronze data fails the run."""
-    return [build_silver(spark, f, layout.bronze(f), layout.staging(f)) for f in feeds]
-
-
 def consolidations_frame(spark: SparkSession, results: list[Consolidation]) -> DataFrame:
     return spark.createDataFrame(
         [(r.feed, r.rows_read, r.rows_written) for r in results],
@@ -83,6 +79,8 @@ def read_silver(spark: SparkSession, path: str, required: bool = True) -> DataFr
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
+        if not is_missing(e):
+            raise
         if required:
             raise FeedMissingError(path, "silver table not found") from e
         return None

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from emporia.sources.bronze import NULL_MARKER, with_lineage
+from emporia.sources.bronze import NULL_MARKER, streamed, with_lineage
 from emporia.sources.feeds import Feed
 
 
@@ -27,13 +27,15 @@ def land_new_exports(spark: SparkSession, exports: str, feed: Feed, bronze_path:
                      files_per_batch: int = 50) -> None:
     """Land every export file under ``exports`` not landed before; stop when done.
 
-    ``source_file`` defaults to the name of each file."""
+    ``source_file`` defaults to the name of each file.  An export whose header is not the feed's
+    column list in order stops the job before anything of its batch is landed."""
     stream = (
         spark.readStream.schema(export_schema(feed))
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", feed.free_text)
+        .option("multiLine", True)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", NULL_MARKER)
@@ -45,7 +47,7 @@ def land_new_exports(spark: SparkSession, exports: str, feed: Feed, bronze_path:
     query = (
         landed.writeStream.format("parquet")
         .partitionBy("ingestion_date")
-        .option("path", bronze_path)
+        .option("path", streamed(bronze_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from emporia.operators.dedup import first_per_key, latest_per_key
 from emporia.plans.current import NEWEST_FIRST, latest_by_stripped_key
 from emporia.sources.feeds import LINEAGE
+from emporia.sources.layout import is_missing
 
 BATCH = "stream_batch"
 
@@ -37,7 +38,9 @@ def _store(df: DataFrame, path: str, batch_id: int) -> None:
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
 
 
