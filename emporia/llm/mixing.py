@@ -17,6 +17,8 @@ from emporia.llm.frames import stored, unused, without
 #: Exponent below one that favours small groups over their share of the corpus.
 SMOOTHING = 0.7
 MOST_EPOCHS = 2
+#: The highest bits of a rank are its range, of which a leaf has 4096.
+RANGE_SHIFT = 52
 
 
 def smoothed_size(path: tuple, tokens: int) -> float:
@@ -88,7 +90,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, total: int |
     # cut, and only that range's rows are put in order.
     rank = lambda i, w: F.xxhash64(F.lit(seed), w, i)
     ranked = (narrow.select("leaf", "id", "tokens").join(F.broadcast(plan), "leaf").where("rest > 0")
-              .withColumn("rank", rank(F.col("id"), F.col("whole"))).withColumn("range", F.shiftright("rank", 48)))
+              .withColumn("rank", rank(F.col("id"), F.col("whole"))).withColumn("range", F.shiftright("rank", RANGE_SHIFT)))
     earlier = Window.partitionBy("leaf").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     edges = (ranked.groupBy("leaf", "range", "rest").agg(F.sum("tokens").alias("size"))
              .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
@@ -102,7 +104,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, total: int |
         F.col("leaf").alias(leaf), F.col("whole").alias(whole), F.col("edge").alias(edge), F.col("cut").alias(cut)), "mixture-plan")
 
     place = rank(F.col(id_column), F.col(whole))
-    in_prefix = F.coalesce((F.shiftright(place, 48) < F.col(edge)) | (place <= F.col(cut)), F.lit(False))
+    in_prefix = F.coalesce((F.shiftright(place, RANGE_SHIFT) < F.col(edge)) | (place <= F.col(cut)), F.lit(False))
     chosen = (docs.withColumn(leaf, key).join(F.broadcast(plan), leaf)
               .withColumn(share, F.col(whole) + in_prefix.cast("int")).where(F.col(share) > 0))
     return without(chosen.drop(leaf, whole, edge, cut), ["epoch"]).withColumn(
