@@ -24,11 +24,15 @@ def _tie_break(df: DataFrame, key: str) -> list[str]:
     return [key] + [c for c in df.columns if c not in NEWEST_FIRST and c != key]
 
 
+def newest_landed(landed: DataFrame, key: str) -> DataFrame:
+    """Newest landed row per stripped ``key``, as landed."""
+    return latest_per_key(landed, [strip(key)], NEWEST_FIRST, _tie_break(landed, key))
+
+
 def latest_by_stripped_key(landed: DataFrame, key: str, strip_columns: list[str] = ()) -> DataFrame:
     """Newest landed row per stripped ``key``; the key and ``strip_columns`` returned
     stripped, everything else as landed."""
-    latest = latest_per_key(landed, [strip(key)], NEWEST_FIRST, _tie_break(landed, key))
-    return latest.withColumns({c: strip(c) for c in [key, *strip_columns] if c in landed.columns})
+    return newest_landed(landed, key).withColumns({c: strip(c) for c in [key, *strip_columns] if c in landed.columns})
 
 
 def orders_current(landed_orders: DataFrame) -> DataFrame:

@@ -1,31 +1,27 @@
 """Streaming consolidation and current-state merge of the order feed.
 
-``consolidate_orders`` appends to silver the first landed row of every raw order id not
-seen before: inside a micro-batch the earliest (``ingestion_timestamp``,
-``source_file``) row of each id wins, and ids already in silver are skipped, so an id is
-emitted once whatever arrives later.
-
-``merge_orders`` keeps a current-state table keyed by stripped order id, merge on read:
-each micro-batch stores its newest row per key, and ``current_orders`` picks the newest
-stored row per key.  Applying batches in any grouping, or replaying one, gives the same
-table as merging everything at once.
+Both merge on read.  Each micro-batch stores one row per order id in a partition of its own, the first
+landed one for silver and the newest for the current state, and reading picks among the stored
+rows by the same rule.  So a micro-batch costs the same however long the history is, replaying one
+changes nothing, and any division of the landed files into micro-batches gives the table that
+one run over all of them would.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from emporia.operators.dedup import first_per_key, latest_per_key
-from emporia.plans.current import NEWEST_FIRST, latest_by_stripped_key
+from emporia.operators.dedup import first_per_key
+from emporia.plans.current import newest_landed, orders_current
 from emporia.sources.feeds import LINEAGE
-from emporia.sources.layout import is_missing
 
 BATCH = "stream_batch"
+#: Landed files in a micro-batch, at most.
+FILES_PER_BATCH = 1000
 
 
-def _store(df: DataFrame, path: str, batch_id: int) -> None:
+def store_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -35,18 +31,9 @@ def _store(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if not is_missing(e):
-            raise
-        return None
-
-
-def _run(stream: DataFrame, process, checkpoint: str) -> None:
+def run_available(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
     query = (
-        stream.writeStream.foreachBatch(process)
+        stream.writeStream.outputMode(output_mode).foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -54,45 +41,41 @@ def _run(stream: DataFrame, process, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def landed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed Parquet batches below ``landing`` as a stream, oldest files first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def consolidate_orders(spark: SparkSession, landing: str, schema: StructType, silver_path: str,
-                       checkpoint: str, files_per_batch: int = 1) -> None:
-    """Process every order batch landed so far; append first-seen orders to silver."""
-    payload = [c for c in schema.fieldNames() if c not in LINEAGE and c != "order_id"]
+                       checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Process every order batch landed so far; ``silver_orders`` reads the result."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = first_per_key(batch, ["order_id"], ["ingestion_timestamp", "source_file", *payload])
-        seen = _stored(spark, silver_path)
-        if seen is not None:
-            earlier = seen.where(F.col(BATCH) < batch_id).select("order_id").distinct()
-            first = first.join(earlier, "order_id", "left_anti")
-        _store(first, silver_path, batch_id)
+        store_batch(_first_landed(batch), silver_path, batch_id)
+
+    run_available(landed_stream(spark, landing, schema, files_per_batch), process, checkpoint)
 
-    _run(landed_stream(spark, landing, schema, files_per_batch), process, checkpoint)
 
+def _first_landed(orders: DataFrame) -> DataFrame:
+    payload = [c for c in orders.columns if c not in LINEAGE and c != "order_id"]
+    return first_per_key(orders, ["order_id"], ["ingestion_timestamp", "source_file", *payload])
 
-def silver_orders(spark: SparkSession, silver_path: str, columns: list[str]) -> DataFrame:
-    """The streamed silver orders table."""
-    return spark.read.parquet(silver_path).select(*columns)
+
+def silver_orders(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The streamed silver orders table: the first landed row per raw order id."""
+    return _first_landed(spark.read.parquet(silver_path).drop(BATCH))
 
 
 def merge_orders(spark: SparkSession, landing: str, schema: StructType, state_path: str,
-                 checkpoint: str, files_per_batch: int = 1) -> None:
-    """Process every order batch landed so far into the current-state store."""
+                 checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Process every order batch landed so far; ``current_orders`` reads the result."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _store(latest_by_stripped_key(batch, "order_id"), state_path, batch_id)
-
-    _run(landed_stream(spark, landing, schema, files_per_batch), process, checkpoint)
+        store_batch(newest_landed(batch, "order_id"), state_path, batch_id)
 
+    run_available(landed_stream(spark, landing, schema, files_per_batch), process, checkpoint)
 
-def current_orders(spark: SparkSession, state_path: str, columns: list[str]) -> DataFrame:
-    """Current-state orders: the newest stored row per stripped order id."""
-    stored = spark.read.parquet(state_path)
-    tie_break = [c for c in columns if c not in NEWEST_FIRST]
-    return latest_per_key(stored, ["order_id"], NEWEST_FIRST, tie_break).select(*columns)
 
+def current_orders(spark: SparkSession, state_path: str) -> DataFrame:
+    """Current-state orders: the newest landed row per stripped order id."""
+    return orders_current(spark.read.parquet(state_path).drop(BATCH))

@@ -14,22 +14,22 @@ from pyspark.sql.types import StructType
 from emporia.plans import marts
 from emporia.plans.typed import type_table
 from emporia.sources.feeds import ITEMS, ORDERS
-from emporia.streaming.orders import _run, _store, landed_stream
+from emporia.streaming.orders import FILES_PER_BATCH, run_available, store_batch, landed_stream, silver_orders
 
 
 def append_items(spark: SparkSession, landing: str, schema: StructType, items_path: str, checkpoint: str,
-                 files_per_batch: int = 1) -> None:
+                 files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every item batch landed so far into the streamed silver items table."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _store(batch, items_path, batch_id)
+        store_batch(batch, items_path, batch_id)
 
-    _run(landed_stream(spark, landing, schema, files_per_batch), process, checkpoint)
+    run_available(landed_stream(spark, landing, schema, files_per_batch), process, checkpoint)
 
 
 def publish_daily_revenue(spark: SparkSession, orders_path: str, items_path: str, mart_path: str) -> DataFrame:
     """Recompute daily revenue from the streamed silver tables and replace the mart."""
-    orders = type_table(spark.read.parquet(orders_path), ORDERS)
+    orders = type_table(silver_orders(spark, orders_path), ORDERS)
     items = type_table(spark.read.parquet(items_path), ITEMS)
     marts.revenue_by_day(orders, items).write.mode("overwrite").parquet(mart_path)
     return spark.read.parquet(mart_path)
