@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from emporia.sources.feeds import FEEDS, Feed, canonical_order
-from emporia.sources.layout import is_missing
+from emporia.sources.layout import is_missing, path_exists
 
 
 class FeedMissingError(FileNotFoundError):
@@ -147,7 +147,7 @@ def read_bronze(spark: SparkSession, path: str, feed: Feed | None = None) -> Dat
     location, or one without any landed batch, is an error naming the path.
     """
     parts = []
-    for place in (path, streamed(path)):
+    for place in [path] + [streamed(path)] * path_exists(spark, streamed(path)):
         try:
             parts.append(spark.read.option("mergeSchema", True).parquet(place))
         except AnalysisException as e:
