@@ -152,7 +152,7 @@ def quarantine(silver_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     any reason."""
     checked = type_table(
         silver_orders.withColumn("__raw_purchase", F.col("order_purchase_timestamp")), ORDERS
-    ).withColumn("__reasons", order_problems())
+    ).withColumn("__reasons", order_problems()).checkpoint()  # both tables come from it
     bad = checked.select(
         "order_id", F.explode("__reasons").alias("reason"), F.col("__raw_purchase").alias("raw_purchase_timestamp")
     )

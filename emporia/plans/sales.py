@@ -126,7 +126,8 @@ def seller_revenue_ranking(orders: DataFrame, items: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("orders"),
         )
     )
-    return competition_rank(per_seller, "revenue", "revenue_rank").select(
+    # Ranking reads the sellers several times; the checkpoint keeps it from joining anew each time.
+    return competition_rank(per_seller.checkpoint(), "revenue", "revenue_rank").select(
         "seller_id", "revenue", "items", "orders", "revenue_rank"
     )
 
@@ -275,6 +276,9 @@ def daily_kpi_board(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
     """One row per purchase day: orders, revenue, mean review score, deliveries and
     late rate.  Every input is first aggregated per day, so the joins are between
     day-sized tables on the same key."""
+    # Four reports read the orders; the checkpoint deduplicates them once.
+    orders = orders.select("order_id", "order_purchase_timestamp", "order_delivered_customer_date",
+                           "order_estimated_delivery_date").checkpoint()
     dated = orders.withColumn(DAY, day_of("order_purchase_timestamp")).where(F.col(DAY).isNotNull())
     per_day = dated.groupBy(DAY).agg(F.count_distinct("order_id").alias("orders"))
     deliveries = (
