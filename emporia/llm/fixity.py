@@ -20,7 +20,8 @@ FANOUT_BITS = 4
 def warc_record(record_id: Column, url: Column, payload: Column) -> Column:
     """A WARC response record as bytes; null parts are empty."""
     body = F.coalesce(payload.cast("binary"), F.lit(bytearray()))
-    head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:record:"), F.coalesce(record_id.cast("string"), F.lit("")),
+    head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:record:"),
+                    F.coalesce(record_id.cast("string"), F.lit("")),
                     F.lit(">\r\nWARC-Target-URI: "), F.coalesce(url, F.lit("")), F.lit("\r\nContent-Length: "),
                     F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
     return F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
@@ -42,7 +43,8 @@ def _height(hashes: DataFrame) -> int:
 def merkle_levels(hashes: DataFrame, height: int) -> list[DataFrame]:
     """``file``, ``node`` and ``hash`` of every level, leaves first, the roots last.  A node joins the hashes below it
     in order; a range of offsets bounds how many they are."""
-    below = hashes.select("file", F.shiftright("offset", LEAF_BITS).alias("node"), F.col("offset").alias("place"), F.col("digest").alias("hash"))
+    below = hashes.select("file", F.shiftright("offset", LEAF_BITS).alias("node"), F.col("offset").alias("place"),
+                          F.col("digest").alias("hash"))
     levels = []
     for _ in range(height + 1):
         parts = F.sort_array(F.collect_list(F.struct("place", "hash")))
@@ -56,7 +58,8 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
     """``file``, ``offset``, ``fault`` and both digests of every place at which ``replica`` departs from ``records``.
 
     Both hold ``file``, ``offset`` (long) and ``content`` (binary).  ``fault`` is ``missing`` or ``extra`` where
-    only one side has a record too many, else ``altered``; repeated records count as often as they occur.  Records without a file or an offset cannot be placed and take no part.
+    only one side has a record too many, else ``altered``; repeated records count as often as they occur.
+    Records without a file or an offset cannot be placed and take no part.
     """
     placed = [stored(record_hashes(r.where("file is not null and offset is not null")), "record-hashes") for r in (records, replica)]
     height = max(map(_height, placed))
@@ -69,7 +72,8 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
     left, right = (_below(h, suspects, F.shiftright("offset", LEAF_BITS)) for h in placed)
     left, right = (side.groupBy("file", "offset", "digest").count() for side in (left, right))
     both = left.join(right.withColumnRenamed("count", "others"), ["file", "offset", "digest"], "full")
-    surplus = both.select("file", "offset", "digest", (F.coalesce("count", F.lit(0)) - F.coalesce("others", F.lit(0))).alias("surplus")).where("surplus != 0")
+    more = F.coalesce("count", F.lit(0)) - F.coalesce("others", F.lit(0))
+    surplus = both.select("file", "offset", "digest", more.alias("surplus")).where("surplus != 0")
     only = surplus.groupBy("file", "offset").agg(F.min(F.when(F.col("surplus") > 0, F.col("digest"))).alias("digest"),
                                                  F.min(F.when(F.col("surplus") < 0, F.col("digest"))).alias("replica_digest"))
     fault = F.when(F.col("replica_digest").isNull(), "missing").when(F.col("digest").isNull(), "extra").otherwise("altered")

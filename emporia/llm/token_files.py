@@ -66,7 +66,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
                       text_column: str = "text") -> None:
     """Tokenise ``docs`` and store them in the folder ``path``; ``end_id`` follows each text.
 
-    ``tokenizer_file`` must exist on every executor.  A null or empty text gives the end id alone.  Null ids come first; rows that repeat an id stay separate.  The texts are put in order before they
+    ``tokenizer_file`` must exist on every executor.  A null or empty text gives the end id alone.
+    Null ids come first; rows that repeat an id stay separate.  The texts are put in order before they
     are tokenised, once; their ids wait in ``path``/ids until the ranks are known.
     """
     spark = docs.sparkSession
