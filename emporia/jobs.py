@@ -2,8 +2,8 @@
 Parquet table per feed, named after the feed's table, every landed batch included) and
 returns its result as a DataFrame.
 
-Marts, typed tables and reports are planned lazily from the extract.  Jobs whose
-purpose is to store something (silver rebuilds, gold publishing, ingestion, streaming)
+Typed tables and most reports are planned lazily from the extract.  Jobs whose purpose is
+to store something (silver rebuilds, gold marts, current state and history, streaming)
 do so in a fresh lake below the session's shared ``spark.checkpoint.dir`` and return
 what they stored.
 """

@@ -1,10 +1,8 @@
 """Aggregation helpers whose semantics differ from Spark's bare functions.
 
-* Group keys: ``drop_null_keys`` removes null keys first, because Spark keeps a null
-  group where the lake's marts leave it out.
 * Shares of a total use a scalar subquery for the total, so the rows being divided are
   never gathered into one partition.
-* Count-and-rate of a boolean flag: ``count_if`` and a null-safe ratio.
+* Ratios are null, not an error, for a zero divisor.
 """
 
 from __future__ import annotations
@@ -12,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose listed columns are all non-null."""
-    return df.dropna(subset=keys)
-
-
 def share_of_total(df: DataFrame, count_col: str, share_col: str) -> DataFrame:
     """Add ``count / sum(count)`` as a fraction between 0 and 1.
 
@@ -27,11 +20,6 @@ def share_of_total(df: DataFrame, count_col: str, share_col: str) -> DataFrame:
     return df.withColumn(share_col, F.try_divide(F.col(count_col).cast("double"), total.cast("double")))
 
 
-def flag_rate(flag: Column) -> Column:
-    """Fraction of rows where ``flag`` is true; null for an empty group."""
-    return F.avg(F.when(flag, 1.0).otherwise(0.0))
-
-
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Division that yields null for a null or zero divisor."""
     n = F.col(numerator) if isinstance(numerator, str) else numerator

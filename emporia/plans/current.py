@@ -62,18 +62,6 @@ def sellers_latest(landed_sellers: DataFrame) -> DataFrame:
     )
 
 
-def upsert(current: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
-    """Merge a batch of landed rows into a current-state table keyed by stripped ``key``:
-    a key present in the batch takes the batch's newest row (unless the current row is
-    newer still), new keys are inserted, other keys keep their row.
-
-    Applying batches one at a time in landing order gives the same table as
-    ``latest_by_stripped_key`` over all of them, and applying a batch twice changes
-    nothing, because both sides are ranked by the same version order."""
-    incoming = latest_by_stripped_key(batch, key)
-    return latest_per_key(current.unionByName(incoming), [key], NEWEST_FIRST, _tie_break(current, key))
-
-
 def _version_order(landed: DataFrame, key: str) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in NEWEST_FIRST + _tie_break(landed, key)]
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from emporia.functions.calendar import date_parts, day_of, elapsed_hours
 from emporia.functions.parse import MONEY_TYPE, money
-from emporia.operators.aggregate import ratio
 from emporia.operators.rank import competition_rank
 from emporia.plans.marts import DAY, delivered, item_total, item_totals_per_order, revenue_by_day, review_score_by_day
 
