@@ -3,7 +3,8 @@
 The levels (say domain, language and source) make a tree.  A token budget is divided by weight at
 every node; what a short child cannot fill goes to its siblings, and only what they cannot fill
 either to the siblings of its parent.  A leaf spends its budget on whole epochs of its documents
-and then on the first documents of one more, in an order that the seed and the epoch decide.
+and then on the first documents of one more, in an order that the seed and the epoch decide.  The
+document that reaches the budget is taken whole, so a leaf exceeds its budget by less than that document.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, total: int |
     other.  ``tokens`` counts a document's tokens; a leaf without any is kept once.  Rows that repeat an id
     stay together.  The driver holds one row for each leaf, no documents.
     """
-    leaf, whole, rest, edge, before, cut, share = unused(docs, "leaf", "whole_epochs", "rest", "edge", "before_edge", "cut", "epochs")
+    leaf, whole, cut, share = unused(docs, "leaf", "whole_epochs", "cut", "epochs")
     key = F.xxhash64(*(c for level in levels.values() for c in (level.isNull(), level)))
     narrow = stored(docs.select(key.alias("leaf"), F.col(id_column).alias("id"), F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens"),
                                 *(c.alias(f"level_{i}") for i, c in enumerate(levels.values()))), "mixture")
@@ -86,26 +87,25 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, total: int |
         rows.append((r["leaf"], amount // size if size else 1, amount % size if size else 0))
     plan = docs.sparkSession.createDataFrame(rows, "leaf long, whole int, rest long")
 
-    # A prefix of the shuffled leaf is all ranks up to a cut.  Rank sums by range find the range that holds the
-    # cut, and only that range's rows are put in order.
+    # A prefix of the shuffled leaf is all ranks up to a cut, the first that reaches the budget.  Rank sums by
+    # range find the range that holds the cut, and only that range's rows are put in order.
     rank = lambda i, w: F.xxhash64(F.lit(seed), w, i)
     ranked = (narrow.select("leaf", "id", "tokens").join(F.broadcast(plan), "leaf").where("rest > 0")
               .withColumn("rank", rank(F.col("id"), F.col("whole"))).withColumn("range", F.shiftright("rank", RANGE_SHIFT)))
     earlier = Window.partitionBy("leaf").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     edges = (ranked.groupBy("leaf", "range", "rest").agg(F.sum("tokens").alias("size"))
              .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-             .where("before <= rest and before + size > rest").select("leaf", F.col("range").alias("edge"), "before"))
+             .where("before < rest and before + size >= rest").select("leaf", F.col("range").alias("edge"), "before"))
     edges = stored(edges, "mixture-edges")
     upto = Window.partitionBy("leaf").orderBy("rank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     cuts = (ranked.join(F.broadcast(edges), "leaf").where("range = edge")
-            .withColumn("upto", F.sum("tokens").over(upto)).where("before + upto <= rest")
-            .groupBy("leaf").agg(F.max("rank").alias("cut")))
-    plan = stored(plan.join(edges, "leaf", "left").join(cuts, "leaf", "left").select(
-        F.col("leaf").alias(leaf), F.col("whole").alias(whole), F.col("edge").alias(edge), F.col("cut").alias(cut)), "mixture-plan")
+            .withColumn("upto", F.sum("tokens").over(upto)).where("before + upto >= rest")
+            .groupBy("leaf").agg(F.min("rank").alias("cut")))
+    plan = stored(plan.join(cuts, "leaf", "left").select(
+        F.col("leaf").alias(leaf), F.col("whole").alias(whole), F.col("cut").alias(cut)), "mixture-plan")
 
-    place = rank(F.col(id_column), F.col(whole))
-    in_prefix = F.coalesce((F.shiftright(place, RANGE_SHIFT) < F.col(edge)) | (place <= F.col(cut)), F.lit(False))
+    in_prefix = F.coalesce(rank(F.col(id_column), F.col(whole)) <= F.col(cut), F.lit(False))
     chosen = (docs.withColumn(leaf, key).join(F.broadcast(plan), leaf)
               .withColumn(share, F.col(whole) + in_prefix.cast("int")).where(F.col(share) > 0))
-    return without(chosen.drop(leaf, whole, edge, cut), ["epoch"]).withColumn(
+    return without(chosen.drop(leaf, whole, cut), ["epoch"]).withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), F.col(share) - 1))).drop(share)

@@ -111,6 +111,17 @@ def test_mixture_meets_its_budgets(spark):
     assert found == {"big": (500, 500), None: (500, 300)}
 
 
+def test_mixture_takes_documents_longer_than_their_budget(spark):
+    rows = [(0, "long", 1_000_000)] + [(1 + i, f"short{i % 10}", 1000) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, tokens int")
+    sizes = {(s,): 1_000_000 if s == "long" else 100_000 for s in {r[1] for r in rows}}
+    budgets = mixing.budgets(sizes, 2_000_000)
+    mixed = mixing.mix(docs, {"source": F.col("source")}, F.col("tokens"))
+    found = {r.source: r.tokens for r in mixed.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
+    assert budgets["long",] < 1_000_000 == found.pop("long")
+    assert len(found) == 10 and all(0 <= tokens - budgets[source,] < 1000 for source, tokens in found.items())
+
+
 def test_mixing_odd_rows(odd_docs):
     levels = {"score": F.col("score")}
     mixed = mixing.mix(odd_docs, levels, F.octet_length("text"), most_epochs=1)
