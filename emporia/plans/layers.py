@@ -36,7 +36,7 @@ class Layers:
 
         def silver(f: Feed) -> DataFrame | None:
             try:
-                return consolidate(bronze(f), f)
+                return consolidate(read_bronze(spark, location.bronze(f), f, bool(f.business_key)), f)
             except FeedMissingError:
                 if f.required:
                     raise

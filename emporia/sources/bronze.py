@@ -138,25 +138,33 @@ def streamed(path: str) -> str:
     return f"{path.rstrip('/')}_streamed"
 
 
-def read_bronze(spark: SparkSession, path: str, feed: Feed | None = None) -> DataFrame:
+#: Columns for a row's place in the landed files: path, then row number.
+POSITION = ("__file_path", "__row_index")
+
+
+def read_bronze(spark: SparkSession, path: str, feed: Feed | None = None, with_position: bool = False) -> DataFrame:
     """Every batch landed at a feed's bronze location, continuously or not, columns aligned by name.
 
     Batches whose column sets differ are merged (absent columns read as null).  The
     payload columns come first (in the feed's export order when ``feed`` is given),
     then the lineage columns in canonical order.  A missing
     location, or one without any landed batch, is an error naming the path.
+    ``with_position`` appends the ``POSITION`` columns, which a union of scans no longer knows.
     """
     parts = []
     for place in [path] + [streamed(path)] * path_exists(spark, streamed(path)):
         try:
-            parts.append(spark.read.option("mergeSchema", True).parquet(place))
+            scan = spark.read.option("mergeSchema", True).parquet(place)
+            place_of_row = dict(zip(POSITION, (F.col("_metadata.file_path"), F.col("_metadata.row_index"))))
+            parts.append(scan.withColumns(place_of_row) if with_position else scan)
         except AnalysisException as e:
             if not is_missing(e):
                 raise
     if not parts:
         raise FeedMissingError(path, "no landed batch")
     df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
-    return df.select(*canonical_order(df.columns, feed))
+    columns = canonical_order([c for c in df.columns if c not in POSITION], feed)
+    return df.select(*columns, *(POSITION if with_position else ()))
 
 
 def batches_listing(bronze: DataFrame, feed_name: str) -> DataFrame:

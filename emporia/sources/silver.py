@@ -15,14 +15,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from emporia.operators.dedup import first_per_key
-from emporia.sources.bronze import FeedMissingError, read_bronze
+from emporia.sources.bronze import POSITION, FeedMissingError, read_bronze
 from emporia.sources.feeds import LINEAGE, Feed
 from emporia.sources.layout import is_missing
 
 
 def file_position(df: DataFrame) -> list:
-    """Where each row sits in the landed files (path, then row number), when ``df`` is a
-    direct Parquet scan; an empty list otherwise."""
+    """Where each row sits in the landed files (path, then row number), when ``df`` has the
+    ``POSITION`` columns or is a direct Parquet scan; an empty list otherwise."""
+    if set(POSITION) <= set(df.columns):
+        return [F.col(c).asc() for c in POSITION]
     try:
         df.select(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     except AnalysisException:
@@ -40,11 +42,11 @@ def consolidate(bronze: DataFrame, feed: Feed) -> DataFrame:
     keeps the payload columns a plan does not use out of the deduplication shuffle.
     """
     if not feed.business_key:
-        return bronze
+        return bronze.drop(*POSITION)
     position = file_position(bronze)
     if not position:
         position = [c for c in bronze.columns if c not in feed.business_key and c not in LINEAGE]
-    return first_per_key(bronze, list(feed.business_key), ["ingestion_timestamp", "source_file", *position])
+    return first_per_key(bronze, list(feed.business_key), ["ingestion_timestamp", "source_file", *position]).drop(*POSITION)
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ def build_silver(spark: SparkSession, feed: Feed, bronze_path: str, staging_path
     Rows read and written are measured on the write job itself.
     """
     read, written = Observation(f"read_{feed.table}"), Observation(f"written_{feed.table}")
-    bronze = read_bronze(spark, bronze_path, feed).observe(read, F.count(F.lit(1)).alias("n"))
+    bronze = read_bronze(spark, bronze_path, feed, bool(feed.business_key)).observe(read, F.count(F.lit(1)).alias("n"))
     silver = consolidate(bronze, feed).observe(written, F.count(F.lit(1)).alias("n"))
     silver.write.mode("overwrite").parquet(staging_path)
     return Consolidation(feed.table, int(read.get["n"]), int(written.get["n"]))

@@ -7,8 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from emporia.functions.parse import money, parse_number
+from emporia.plans.layers import Layers
 from emporia.sources.bronze import ingest_feed, read_bronze
-from emporia.sources.feeds import SELLERS
+from emporia.sources.feeds import ORDERS, SELLERS
+from emporia.sources.layout import LakeLayout
+from emporia.sources.silver import build_silver
 from emporia.streaming import orders
 from emporia.streaming.landing import land_new_exports
 
@@ -34,6 +37,21 @@ def test_batches_and_streamed_exports_are_read_together(spark, tmp_path):
     assert read_bronze(spark, bronze, SELLERS).count() == 4
 
 
+def test_first_record_of_an_export_wins_beside_streamed_ones(spark, tmp_path):
+    lake, exports = LakeLayout(str(tmp_path / "lake")), tmp_path / "exports"
+    exports.mkdir()
+    for path, order in ((tmp_path / "batch.csv", "a"), (exports / "stream.csv", "b")):
+        rows = [f"{order},c,{status},2024-01-01 00:00:00,,,," for status in ("shipped", "canceled")]
+        path.write_text("\n".join([",".join(ORDERS.columns), *rows, ""]))
+    ingest_feed(spark, ORDERS, str(tmp_path / "batch.csv"), lake.bronze(ORDERS), dt.datetime(2024, 1, 1))
+    land_new_exports(spark, str(exports), ORDERS, lake.bronze(ORDERS), str(tmp_path / "progress"), dt.datetime(2024, 1, 2))
+    build_silver(spark, ORDERS, lake.bronze(ORDERS), lake.staging(ORDERS))
+    bronze = read_bronze(spark, lake.bronze(ORDERS), ORDERS)
+    for silver in (spark.read.parquet(lake.staging(ORDERS)), Layers.from_bronze(spark, lake).silver("orders")):
+        assert sorted((r.order_id, r.order_status) for r in silver.collect()) == [("a", "shipped"), ("b", "shipped")]
+        assert silver.columns == bronze.columns
+
+
 def test_one_batch_time_in_several_micro_batches(spark, tmp_path):
     schema = "order_id string, order_status string, ingestion_timestamp timestamp_ntz, ingestion_date date, source_file string, data_source string"
     day = dt.datetime(2024, 1, 1)
