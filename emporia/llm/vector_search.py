@@ -19,6 +19,8 @@ from emporia.llm.hilbert import hilbert_index
 AXES, AXIS_BITS = 8, 6
 #: Low bits of a key that spread equal vectors over the order.
 SPREAD_BITS = 15
+#: The grid's width over that of the middle 98 % of vectors: six standard deviations of a normal distribution.
+GRID_WIDTH = 1.29
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,8 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 class _Curves:
-    """The projections of all curves, scaled so that nearly all vectors lie in the grid."""
+    """The projections of all curves, scaled by percentiles, so that nearly all vectors lie in the grid
+    and a few extremely long ones do not widen it."""
 
     def __init__(self, length: int, settings: SearchSettings):
         random = np.random.default_rng(settings.seed)
@@ -54,17 +57,19 @@ class _Curves:
         self.middle = self.width = None
 
     def fit(self, vectors: DataFrame) -> None:
-        def sums(batches):
+        def places(batches):
             for batch in batches:
                 y = _matrix(batch.column(0)) @ np.hstack(self.projections)
-                rows = np.c_[np.arange(y.shape[1]), np.full(y.shape[1], len(y)), y.sum(0), (y ** 2).sum(0)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names=["axis", "n", "total", "squares"])
-
-        found = (vectors.mapInArrow(sums, "axis double, n double, total double, squares double").groupBy("axis")
-                 .agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares"))).orderBy("axis").toPandas())
-        middle = (found["total"] / found["n"]).to_numpy()
-        spread = np.sqrt(np.maximum((found["squares"] / found["n"]).to_numpy() - middle ** 2, 1e-30))
-        self.middle, self.width = (a.reshape(len(self.projections), -1) for a in (middle, 6 * spread))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.tile(np.arange(y.shape[1]), len(y))), pa.array(y.ravel())], names=["axis", "place"])
+
+        found = (vectors.mapInArrow(places, "axis long, place double").groupBy("axis")
+                 .agg(F.percentile_approx("place", [0.0, 0.01, 0.99, 1.0], 1000).alias("steps")).orderBy("axis").collect())
+        least, low, high, most = np.array([r["steps"] for r in found]).T
+        same = low == high
+        low, high = np.where(same, least, low), np.where(same, most, high)
+        width = np.maximum(GRID_WIDTH * (high - low), 1e-15)
+        self.middle, self.width = (a.reshape(len(self.projections), -1) for a in ((low + high) / 2, width))
 
     def keys(self, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Each vector's place on every curve; equal vectors are spread by their ids."""

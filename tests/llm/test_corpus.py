@@ -160,6 +160,17 @@ def test_nearest_neighbours_recall(spark):
     assert few.count() <= 3
 
 
+def test_one_long_vector_does_not_hide_neighbours(spark):
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(rng.normal(size=(150, 16)), 10, axis=0) + rng.normal(size=(1500, 16)) / 1000
+    vectors[1499] *= 1e9
+    order = rng.permutation(1500)
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(order, vectors)], "vec_id long, embedding array<double>")
+    cluster = dict(zip(order.tolist(), range(1500)))
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 10 == 0, k=9, settings=vector_search.SearchSettings(ranges=30)).collect()
+    assert sum(cluster[r.query_id] // 10 == cluster[r.vec_id] // 10 for r in found) > 0.9 * 150 * 9
+
+
 @pytest.mark.parametrize("file_bytes", [1 << 10, 1 << 22])
 def test_audit_finds_exactly_the_faults(spark, file_bytes):
     def record(file, i, content):
