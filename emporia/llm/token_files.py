@@ -9,7 +9,8 @@ A folder of token files holds
 * ``ranks``   one row per id that occurs: ``rank``, ``id``;
 * ``tokens``  rows in ascending order of document id with the columns ``shard`` (a range of document
   ids), ``shard_start`` (token ids before the document in its shard), document id, ``n_tokens``,
-  ``control`` and ``data``.
+  ``control`` and ``data``.  Its files lie in folders by shard and ``block`` (a part of a large shard),
+  numbered so that the files in order of their paths hold the documents in order.
 """
 
 from __future__ import annotations
@@ -88,22 +89,30 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
                  pa.array(ids, pa.binary())], names=placed.names)
 
     ordered.mapInArrow(place, placed).write.parquet(f"{path}/ids")
-    tokens = spark.read.parquet(f"{path}/ids")
+    # A block is what one task reads of a file of ids, so no two tasks write to the same folder.
+    number = lambda c, digits: F.format_string(f"%0{digits}d", c)
+    tokens = spark.read.parquet(f"{path}/ids").withColumns(
+        {"block": number(F.col("_metadata.file_block_start"), 15), "shard": number(F.col("shard"), 6)})
     rank_ids(tokens).write.parquet(f"{path}/ranks")
     ranks = spark.read.parquet(f"{path}/ranks").toPandas()  # bounded by the vocabulary
     rank_of = np.zeros(int(ranks["id"].max()) + 1 if len(ranks) else 0, np.uint32)
     rank_of[ranks["id"]] = ranks["rank"]
     shared = spark.sparkContext.broadcast(rank_of)
-    coded = T.StructType([*placed[:4], T.StructField("control", T.BinaryType()), T.StructField("data", T.BinaryType())])
+    # Never null: Spark would replace nullable folder names, and sort the rows again by those alone.
+    folders = [T.StructField(c, T.StringType(), False) for c in ("shard", "block")]
+    coded = T.StructType([folders[0], *placed[1:4], T.StructField("control", T.BinaryType()), T.StructField("data", T.BinaryType()),
+                          folders[1]])
 
     def encode(batches):
         for batch in batches:
             codes = [encode_ranks(shared.value[np.frombuffer(i, "<u4")]) for i in batch.column(4).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:4], pa.array([c for c, _ in codes], pa.binary()),
-                 pa.array([d for _, d in codes], pa.binary())], names=coded.names)
+                 pa.array([d for _, d in codes], pa.binary()), batch.column(5)], names=coded.names)
 
-    tokens.mapInArrow(encode, coded).sortWithinPartitions("shard", "shard_start").write.parquet(f"{path}/tokens")
+    rows = tokens.mapInArrow(encode, coded).sortWithinPartitions("shard", "block", "shard_start")
+    # Without documents there are no folders, and one empty file keeps the columns.
+    rows.write.partitionBy(*(("shard", "block") if len(ranks) else ())).parquet(f"{path}/tokens")
 
 
 def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:

@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,6 +38,20 @@ def test_token_files_round_trip(spark, odd_docs, tokenizers_dir, tmp_path):
         start += len(ids)
 
 
+def test_token_files_hold_documents_in_order(spark, tokenizers_dir, tmp_path):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat(concat(id, ' '), int(1 + id * 7919 % 500))").alias("text"))
+    # Several shards, whose files are read in order of size.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_token_files(docs.repartition(3), f"{tokenizers_dir}/word_bpe_49k.json", 1, str(tmp_path / "files"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "files/tokens").rglob("*.parquet"))
+    assert [i for f in files for i in pq.ParquetFile(f).read(["doc_id"])["doc_id"].to_pylist()] == list(range(3000))
+    token_files.write_token_files(docs.limit(0), f"{tokenizers_dir}/word_bpe_49k.json", 1, str(tmp_path / "none"))
+    assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_packing_covers_every_id_once(odd_docs, tokenizers_dir):
     path = f"{tokenizers_dir}/byte_bpe_50k.json"
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
