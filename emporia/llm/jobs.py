@@ -7,8 +7,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from emporia.llm import exact_dedup, mixing, near_dedup, packing, passages, quality, sharding, token_files, vector_search
-from emporia.llm.frames import text_bytes
+from emporia.llm import (
+    exact_dedup, manifest, mixing, near_dedup, packing, passages, quality, rules, sharding, token_files, vector_search,
+    whitening,
+)
+from emporia.llm.frames import stored, text_bytes
 from emporia.sources.layout import shared_work_dir
 
 #: 24 equal shards: two regions of three racks with four shards each.
@@ -111,3 +114,54 @@ def mixed(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a mixture as large as the corpus consists of, and in which epochs."""
     return mixed(table(spark, tables_dir, "documents")).select("doc_id", "lang", "source", "epoch")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's measures, and whether it is long and varied enough and the quality rules together keep it."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    judged = rules.judge(stored(rules.with_measures(docs).drop("text"), "measures"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"), "good_probability")
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether it still folds to the root after a fifth of the
+    documents had their capitals A-Z lower-cased."""
+    def leaf(text: Column) -> Column:
+        return manifest.digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", "source", leaf(F.col("text")).alias("leaf"),
+        F.when(tampered, leaf(F.translate("text", CAPITALS, CAPITALS.lower()))).alias("tampered_leaf"))
+    # Stored, so that sorting by ranges does not hash the texts twice.
+    listed = manifest.manifest(stored(docs, "leaves"), leaf="leaf", group="source", order="doc_id")
+    folded = manifest.fold(F.coalesce("tampered_leaf", "leaf"), F.col("proof"))
+    return listed.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector in fixed-point numbers, whitened: a row for each of its first 16 components.
+
+    ``deviation`` is the squared distance from the mean times the squared number of distinct vectors, which is an
+    integer (null beyond 64 bits).  Vectors of another length than most take no part."""
+    rows = table(spark, tables_dir, "embeddings").where(F.size("embedding") > 0).where(F.forall(
+        "embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))))
+    length = rows.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
+    fixed = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")).cast("long") + 1_000_000)
+    vectors = stored(rows.where(F.size("embedding") == F.lit(length)).select("vec_id", fixed.alias("x")), "fixed-point-vectors")
+    model = whitening.fit(vectors, "x")
+    sums = F.array(*map(F.lit, model.sums)).cast("array<long>")
+    squares = F.transform(F.zip_with("x", sums, lambda x, s: F.lit(model.rows) * x - s), lambda d: F.try_multiply(d, d))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: F.try_add(total, square))
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    return (whitening.with_whitened(vectors, model, "x")
+            .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("component", "whitened"))
+            .select("vec_id", (F.col("component") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("component")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
