@@ -60,3 +60,11 @@ def parse_date(col: Column | str) -> Column:
 def money(col: Column | str) -> Column:
     """A parsed (double) amount as an exact decimal, ready to be summed; null if it is out of range."""
     return _col(col).try_cast(MONEY_TYPE)
+
+
+def repeated(amount: Column | str, times: Column | str) -> Column:
+    """An exact amount counted ``times`` over, with all ten decimals.  Multiplied as they are, a decimal sum and a row
+    count would leave six.  An amount that counts more than once must have at most 21 digits before the point, and
+    count fewer than a million times; beyond that the query fails rather than round."""
+    amount, times = _col(amount), _col(times)
+    return F.when(times == 1, amount).otherwise(amount.cast(DecimalType(31, 10)) * times.cast(DecimalType(6, 0)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from emporia.functions.calendar import day_of
-from emporia.functions.parse import money, parse_date, parse_number
+from emporia.functions.parse import money, parse_date, parse_number, repeated
 from emporia.functions.text import strip
 from emporia.operators.dedup import latest_per_key
 
@@ -82,7 +82,7 @@ def campaign_category_revenue(campaigns: DataFrame, orders: DataFrame, items: Da
     hits = days.join(sold, ["category", "day"]).groupBy("campaign_id").agg(
         F.sum(F.col("n") * F.col("m")).alias("items"),
         F.count_distinct("order_id").alias("orders"),
-        F.sum(F.col("t") * F.col("m")).alias("revenue"),
+        F.sum(repeated("t", "m")).alias("revenue"),
     )
     return camp.join(hits, "campaign_id", "left").select(
         "campaign_id",

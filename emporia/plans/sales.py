@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from emporia.functions.calendar import date_parts, day_of, elapsed_hours
-from emporia.functions.parse import MONEY_TYPE, money
+from emporia.functions.parse import MONEY_TYPE, money, repeated
 from emporia.operators.rank import competition_rank
 from emporia.plans.marts import DAY, delivered, item_total, item_totals_per_order, revenue_by_day, review_score_by_day
 
@@ -38,7 +38,7 @@ def items_with_orders(orders: DataFrame, items: DataFrame, *attrs: Column | str)
 
 def weighted_money(col: str, weight: str = "m") -> Column:
     """Exact decimal sum of ``col`` counted ``weight`` times, as double (0.0 if empty)."""
-    return F.coalesce(F.sum(F.col(col) * F.col(weight)), F.lit(0)).cast("double")
+    return F.coalesce(F.sum(repeated(col, weight)), F.lit(0)).cast("double")
 
 
 def daily_revenue_decimal(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def daily_revenue_decimal(orders: DataFrame, items: DataFrame) -> DataFrame:
         items_with_orders(orders, items, day_of("order_purchase_timestamp").alias(DAY))
         .where(F.col(DAY).isNotNull())
         .groupBy(DAY)
-        .agg(F.coalesce(F.sum(F.col("item_total") * F.col("m")), F.lit(0)).cast(MONEY_TYPE).alias("revenue"))
+        .agg(F.coalesce(F.sum(repeated("item_total", "m")), F.lit(0)).cast(MONEY_TYPE).alias("revenue"))
     )
 
 
@@ -72,7 +72,7 @@ def revenue_by_state(orders: DataFrame, items: DataFrame, current_customers: Dat
         .join(per_order, "order_id")
         .groupBy("customer_state")
         .agg(
-            F.coalesce(F.sum(F.col("items_total") * F.col("m")), F.lit(0)).cast("double").alias("revenue"),
+            F.coalesce(F.sum(repeated("items_total", "m")), F.lit(0)).cast("double").alias("revenue"),
             F.count_distinct("order_id").alias("orders"),
             F.sum(F.col("item_rows") * F.col("m")).alias("items"),
         )
@@ -240,8 +240,8 @@ def freight_share_by_state(orders: DataFrame, items: DataFrame, current_customer
         .groupBy("customer_state")
         .agg(
             F.sum(F.col("n") * F.col("m")).alias("items"),
-            F.coalesce(F.sum(F.col("p") * F.col("m")), F.lit(0)).alias("price_sum"),
-            F.coalesce(F.sum(F.col("f") * F.col("m")), F.lit(0)).alias("freight_sum"),
+            F.coalesce(F.sum(repeated("p", "m")), F.lit(0)).alias("price_sum"),
+            F.coalesce(F.sum(repeated("f", "m")), F.lit(0)).alias("freight_sum"),
         )
     )
     return per_state.select(
