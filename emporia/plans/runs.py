@@ -10,8 +10,10 @@ Each run returns a small report (one row per feed or mart) as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emporia.plans.layers import Layers
 from emporia.plans.marts import MART_SORT, build_marts, sort_columns
@@ -24,9 +26,10 @@ from emporia.sources.silver import build_silver, consolidations_frame
 MART_ORDER = tuple(MART_SORT)
 
 
-def ingest(spark: SparkSession, exports_dir: str, lake: LakeLayout, batch_time: dt.datetime) -> DataFrame:
-    """Land ``<exports_dir>/<table>.csv`` of every feed; stops at the first missing export."""
-    return landings_frame(spark, ingest_all(spark, exports_dir, lake, batch_time))
+def ingest(spark: SparkSession, exports_dir: str, lake: LakeLayout, batch_time: dt.datetime, name_parts: bool = False) -> DataFrame:
+    """Land ``<exports_dir>/<table>.csv`` of every feed; stops at the first missing export.  With ``name_parts`` each part
+    of an export is landed under its own name."""
+    return landings_frame(spark, ingest_all(spark, exports_dir, lake, batch_time, name_parts=name_parts))
 
 
 def consolidate(spark: SparkSession, bronze: LakeLayout | SnapshotFolder, lake: LakeLayout,
@@ -62,8 +65,17 @@ def publish(spark: SparkSession, layers: Layers, lake: LakeLayout, csv: bool = T
     return spark.createDataFrame(report, "mart string, rows long")
 
 
-def full_run(spark: SparkSession, exports_dir: str, lake: LakeLayout, batch_time: dt.datetime) -> DataFrame:
+def mart_totals(spark: SparkSession, lake: LakeLayout, names: Iterable[str] = MART_ORDER) -> DataFrame:
+    """Rows of each published mart, and the sum of its last column, to compare two runs or two lakes by."""
+    def totals(name: str) -> DataFrame:
+        mart = spark.read.parquet(lake.curated(name))
+        return mart.agg(F.lit(name).alias("mart"), F.count("*").alias("rows"),
+                        F.coalesce(F.sum(F.col(mart.columns[-1]).cast("double")), F.lit(0.0)).alias("measure_sum"))
+    return reduce(DataFrame.unionByName, map(totals, names))
+
+
+def full_run(spark: SparkSession, exports_dir: str, lake: LakeLayout, batch_time: dt.datetime, name_parts: bool = False) -> DataFrame:
     """Ingest, consolidate and publish in order, under one batch time."""
-    ingest(spark, exports_dir, lake, batch_time)
+    ingest(spark, exports_dir, lake, batch_time, name_parts)
     consolidate(spark, lake, lake)
     return publish(spark, Layers.from_staging(spark, lake), lake)

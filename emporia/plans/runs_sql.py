@@ -31,6 +31,17 @@ GOLD_PUBLISH_ALL_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS mart, (SELECT count(*) FROM ({sql}))::BIGINT AS rows" for name, sql in _MART_SQL.items()
 )
 
+_LAST_COLUMN = {
+    "dim_date": "weekday", "orders_by_day": "orders_count", "order_status_share": "orders_share", "delivery_kpis": "late_rate",
+    "revenue_by_day": "revenue", "aov_by_day": "aov", "payment_mix_by_day": "payment_value_sum",
+    "review_score_by_day": "avg_review_score", "customers_by_state": "customers_count", "orders_by_state": "orders_count",
+    "delivery_kpis_by_state": "late_rate",
+}
+MART_TOTALS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, count(*)::BIGINT AS rows, coalesce(sum({_LAST_COLUMN[name]}), 0)::DOUBLE AS measure_sum FROM ({sql})"
+    for name, sql in _MART_SQL.items()
+)
+
 REVENUE_SERIES_SQL = f"""{ORDERS_CTES}, {TYPED_ITEMS}
 SELECT CAST(CAST(o.order_purchase_timestamp AS DATE) AS TIMESTAMP) AS ts,
        coalesce(sum({money('i.price')} + {money('i.freight_value')}), 0)::DOUBLE AS revenue

@@ -34,12 +34,13 @@ class FeedMissingError(FileNotFoundError):
 NULL_MARKER = "\u0000"
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed UTF-8 CSV export with every column as text.
+def read_export_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read a headed UTF-8 CSV export, a file or a folder of parts, with every column as text.
 
     Fields are quoted with double quotes and a quote inside a field is doubled.  An empty
-    unquoted field is null, a quoted empty field is empty text, and padding is kept.  Quoted fields
-    may hold line breaks, so each file is read by one task; large exports should arrive in parts.
+    unquoted field is null, a quoted empty field is empty text, and padding is kept.  Where quoted
+    fields may hold line breaks, one task reads each file, and a large export should arrive in parts;
+    without ``line_breaks`` several tasks share a file.
     """
     try:
         return (
@@ -48,7 +49,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("quote", '"')
             .option("escape", '"')
             .option("encoding", "UTF-8")
-            .option("multiLine", True)
+            .option("multiLine", line_breaks)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -78,6 +79,17 @@ def with_lineage(df: DataFrame, batch_time: dt.datetime, data_source: str, sourc
     return df.withColumns(lineage(batch_time, data_source, source_file))
 
 
+#: Where a record stood in its export, stored with the rows of feeds that keep the first one of a key.
+RECORD = "export_record"
+
+
+def record_place() -> Column:
+    """Sorts records as the export has them: by the name of the part, the piece of it that a task read, and the
+    record's number there."""
+    return F.struct(F.col("_metadata.file_name").alias("part"), F.col("_metadata.file_block_start").alias("piece"),
+                    F.monotonically_increasing_id().alias("number"))
+
+
 @dataclass(frozen=True)
 class Landing:
     feed: str
@@ -92,16 +104,20 @@ def ingest_feed(
     bronze_path: str,
     batch_time: dt.datetime,
     data_source: str | None = None,
+    name_parts: bool = False,
 ) -> Landing:
     """Land one export: read it as text, stamp lineage, append it under its day.
 
-    ``source_file`` is the base name of ``source_csv`` (a file, or a folder holding the
-    export's parts).  Returns the number of records landed, measured on the write.
+    ``source_csv`` is a file, or a folder holding the export's parts, whose names sort as their records follow
+    each other.  ``source_file`` is its base name, or with ``name_parts`` that of each part.  Returns the number
+    of records landed, measured on the write.
     """
     source = data_source or feed.domain
     rows = Observation(f"landed_{feed.table}")
-    name = F.lit(posixpath.basename(source_csv.rstrip("/")))
-    landed = with_lineage(read_export_csv(spark, source_csv), batch_time, source, name)
+    name = F.col("_metadata.file_name") if name_parts else F.lit(posixpath.basename(source_csv.rstrip("/")))
+    export = read_export_csv(spark, source_csv, feed.line_breaks)
+    place = {RECORD: record_place()} if feed.business_key else {}
+    landed = export.withColumns(place | lineage(batch_time, source, name))
     (
         landed.observe(rows, F.count(F.lit(1)).alias("rows"))
         .write.mode("append")
@@ -112,14 +128,14 @@ def ingest_feed(
 
 
 def ingest_all(spark: SparkSession, exports_dir: str, layout, batch_time: dt.datetime,
-               feeds: tuple[Feed, ...] = FEEDS) -> list[Landing]:
-    """Land every feed's export ``<exports_dir>/<table>.csv`` under one batch time.
+               feeds: tuple[Feed, ...] = FEEDS, name_parts: bool = False) -> list[Landing]:
+    """Land every feed's export ``<exports_dir>/<table>.csv`` (a file, or a folder of parts) under one batch time.
 
     Feeds are landed in list order; a missing export stops the run with an error naming
     its path, leaving the feeds before it landed and the ones after it untouched.
     """
     return [
-        ingest_feed(spark, f, f"{exports_dir}/{f.table}.csv", layout.bronze(f), batch_time)
+        ingest_feed(spark, f, f"{exports_dir}/{f.table}.csv", layout.bronze(f), batch_time, name_parts=name_parts)
         for f in feeds
     ]
 
@@ -138,8 +154,8 @@ def streamed(path: str) -> str:
     return f"{path.rstrip('/')}_streamed"
 
 
-#: Columns for a row's place in the landed files: path, then row number.
-POSITION = ("__file_path", "__row_index")
+#: Columns for a row's place: in its export, where that was stored, then in the landed files (path, row number).
+POSITION = ("__record", "__file_path", "__row_index")
 
 
 def read_bronze(spark: SparkSession, path: str, feed: Feed | None = None, with_position: bool = False) -> DataFrame:
@@ -155,8 +171,9 @@ def read_bronze(spark: SparkSession, path: str, feed: Feed | None = None, with_p
     for place in [path] + [streamed(path)] * path_exists(spark, streamed(path)):
         try:
             scan = spark.read.option("mergeSchema", True).parquet(place)
-            place_of_row = dict(zip(POSITION, (F.col("_metadata.file_path"), F.col("_metadata.row_index"))))
-            parts.append(scan.withColumns(place_of_row) if with_position else scan)
+            record = F.col(RECORD) if RECORD in scan.columns else F.lit(None).cast("struct<part:string,piece:bigint,number:bigint>")
+            place_of_row = dict(zip(POSITION, (record, F.col("_metadata.file_path"), F.col("_metadata.row_index"))))
+            parts.append((scan.withColumns(place_of_row) if with_position else scan).drop(RECORD))
         except AnalysisException as e:
             if not is_missing(e):
                 raise

@@ -25,6 +25,8 @@ class Feed:
     business_key: tuple[str, ...] = ()
     required: bool = True
     columns: tuple[str, ...] = ()
+    #: Whether text of the feed may hold line breaks.  Exports without any are read in pieces.
+    line_breaks: bool = True
 
     @property
     def typed_columns(self) -> tuple[str, ...]:
@@ -48,6 +50,7 @@ ORDERS = Feed(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
         "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
     ),
+    line_breaks=False,
 )
 CUSTOMERS = Feed(
     entity="customers",
@@ -110,6 +113,7 @@ ITEMS = Feed(
     strip=("order_id", "product_id", "seller_id"),
     numbers=("order_item_id", "price", "freight_value"),
     columns=("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"),
+    line_breaks=False,
 )
 PAYMENTS = Feed(
     entity="payments",
@@ -118,6 +122,7 @@ PAYMENTS = Feed(
     strip=("order_id", "payment_type"),
     numbers=("payment_sequential", "payment_installments", "payment_value"),
     columns=("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
+    line_breaks=False,
 )
 REVIEWS = Feed(
     entity="reviews",

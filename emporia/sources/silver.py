@@ -21,7 +21,7 @@ from emporia.sources.layout import is_missing
 
 
 def file_position(df: DataFrame) -> list:
-    """Where each row sits in the landed files (path, then row number), when ``df`` has the
+    """Where each row stood in its export or sits in the landed files, when ``df`` has the
     ``POSITION`` columns or is a direct Parquet scan; an empty list otherwise."""
     if set(POSITION) <= set(df.columns):
         return [F.col(c).asc() for c in POSITION]
@@ -36,7 +36,7 @@ def consolidate(bronze: DataFrame, feed: Feed) -> DataFrame:
     """All batches of a feed as one table; first landed row per business key if any.
 
     "First" is the earliest ``ingestion_timestamp``, then ``source_file``, then the
-    position in the landed files (so the first record of an export wins, as it came).
+    place in the export (so its first record wins, however many parts and tasks it came in).
     When the rows do not come straight from landed files, the other columns break ties
     instead, so the choice is deterministic in every case.  Ranking by file position
     keeps the payload columns a plan does not use out of the deduplication shuffle.

@@ -106,3 +106,33 @@ def test_batches_with_different_columns_align_by_name(spark, tmp_path):
     result = build_silver(spark, ORDERS, lake.bronze(ORDERS), lake.staging(ORDERS))
     assert (result.rows_read, result.rows_written) == (2, 2)
     assert spark.read.parquet(lake.staging(ORDERS)).where(F.col("order_id") == "o2").count() == 1
+
+
+def test_first_record_wins_in_an_export_of_parts_read_in_pieces(spark, tmp_path):
+    folder = tmp_path / "exports/shop_orders.csv"
+    folder.mkdir(parents=True)
+    records = [(f"o{i * 7 % 40}", f"c{i}") for i in range(300)]  # every order occurs several times
+    for part in (2, 0, 1):
+        lines = [f"{order},{customer},delivered,2018-01-01 10:00:00,,,," for order, customer in records[part * 100:part * 100 + 100]]
+        (folder / f"part-{part}.csv").write_text("\n".join([HEADERS["shop_orders"], *lines, ""]))
+    first = {}
+    for order, customer in records:
+        first.setdefault(order, customer)
+    for name_parts in (False, True):
+        lake = LakeLayout(str(tmp_path / f"lake-{name_parts}"))
+        settings = {"spark.sql.files.maxPartitionBytes": "1000b", "spark.sql.files.openCostInBytes": "1b"}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            landed = ingest_feed(spark, ORDERS, str(folder), lake.bronze(ORDERS), dt.datetime(2024, 2, 1, 2), name_parts=name_parts)
+        finally:
+            for key in settings:
+                spark.conf.unset(key)
+        assert landed.rows_written == 300
+        assert len(list((tmp_path / f"lake-{name_parts}").rglob("*.parquet"))) > 3
+        bronze = read_bronze(spark, lake.bronze(ORDERS), ORDERS)
+        assert bronze.columns == [*ORDERS.columns, "ingestion_timestamp", "ingestion_date", "source_file", "data_source"]
+        assert {r[0] for r in bronze.select("source_file").distinct().collect()} == (
+            {f"part-{i}.csv" for i in range(3)} if name_parts else {"shop_orders.csv"})
+        build_silver(spark, ORDERS, lake.bronze(ORDERS), lake.staging(ORDERS))
+        assert {r["order_id"]: r["customer_id"] for r in spark.read.parquet(lake.staging(ORDERS)).collect()} == first
