@@ -1,85 +1,101 @@
 """Token ids of whole texts, from a public tokenizer's file.
 
 BPE never merges across the borders that a tokenizer's split pattern sets, so a text's ids are
-those of its words one after another.  ``WordCache`` encodes each distinct word once per
-Python worker and joins the stored ids, several times as fast as encoding every text anew.
+those of its words one after another.  ``WordCache`` remembers the ids of words, several times as fast
+as encoding every text anew.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Distinct words that a worker remembers before it starts afresh (about 150 bytes each).
-CACHED_WORDS = 1_500_000
+#: Memory of a worker for words and their ids, about.
+CACHE_BYTES = 192 << 20
+#: What a word takes besides its text and ids: its place in the table.
+ENTRY_BYTES = 60
 
 
 class WordCache:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.  The names of
-    special tokens in a text are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does when it adds no special tokens.
+
+    Words are remembered in two generations: when the newer one has half of ``CACHE_BYTES``, it becomes the older
+    one, whose words are forgotten unless they occur again before the next change.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         one, two, capital = map(self._whole, ("a", "a a", "A"))
         self.drops_spaces, self.drops_case = two == one + one, capital == one
+        #: Names of special tokens are looked for in whole texts, so texts with one are encoded whole.
+        self.special = [self._plain(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: What stands between words that are encoded together; its id occurs in no other word.
-        self.border = " \x01 " if self.drops_spaces else "\n"
-        self.border_id = np.frombuffer(self._whole(self.border), "<u4")[0]
-        self.known: dict = {}
-
-    def _learn(self, words: set, before: str = "") -> None:
-        """Store the ids of new words.  A word that ends in white space may share a token with what
-        follows, so it is stored as None, and texts with such words are encoded whole."""
-        new = [w for w in words if w not in self.known]
-        texts = [w.decode() for w in new] if self.drops_spaces else [before + w for w in new]
-        plain = [i for i, w in enumerate(new) if len(w.split()) == 1 and w[-1:].strip()]
-        ids = np.array(self._ids(self.border.join([texts[i] for i in plain] + [""])), "<u4")
-        ends = np.flatnonzero(ids == self.border_id)
-        if len(ends) == len(plain):
-            ids, start = ids.tobytes(), 0
-            for i, end in zip(plain, (ends * 4).tolist()):
-                self.known[new[i]] = ids[start:end]
-                start = end + 4
-        for word, text in zip(new, texts):
-            if word not in self.known:
-                self.known[word] = self._whole(text) if self.drops_spaces or text[-1:].strip() else None
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self.border = " \x01 "
+        self.border_id = self._whole(self.border)[:4]
+        self.known, self.earlier, self.bytes = {}, {}, 0
+
+    def _plain(self, text: bytes) -> bytes:
+        """The text as its words are looked up."""
+        return text.lower() if self.drops_case else text
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._ids(text), "<u4").tobytes()
+        return self._encode([text])[0]
+
+    def _learn(self, words: set) -> None:
+        """Have the ids of all ``words`` at hand."""
+        if self.bytes > CACHE_BYTES // 2:
+            self.known, self.earlier, self.bytes = {}, self.known, 0
+        new = words.difference(self.known)
+        found = {w: self.earlier[w] for w in new if w in self.earlier}
+        unseen = list(new.difference(found))
+        found.update(zip(unseen, self._bare_words(unseen) if self.drops_spaces else self._spaced_words(unseen)))
+        self.known.update(found)
+        self.bytes += sum(map(getsizeof, found)) + sum(map(getsizeof, found.values())) + ENTRY_BYTES * len(found)
+
+    def _bare_words(self, words: list[bytes]) -> list[bytes]:
+        texts = [w.decode() for w in words]
+        ids = np.frombuffer(self._whole(self.border.join([*texts, ""])), "<u4")
+        ends = np.flatnonzero(ids == np.frombuffer(self.border_id, "<u4"))
+        if len(ends) != len(texts):  # a word holds the border itself
+            return self._encode(texts)
+        ids, ends = ids.tobytes(), (ends * 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
+
+    def _spaced_words(self, words: list[str]) -> list[bytes | None]:
+        """A word's space belongs to its first token.  A word that ends in white space may share a token with what
+        follows, so it has no ids of its own."""
+        return [ids if w[-1:].strip() else None for w, ids in zip(words, self._encode([" " + w for w in words]))]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(texts), 64):
-            if len(self.known) > CACHED_WORDS:
-                self.known = {}
             some = texts[first:first + 64]
-            yield from self._words(some) if self.drops_spaces else self._spaced_words(some)
-
-    def _words(self, texts: list[bytes]) -> Iterator[bytes]:
-        split = [(t.lower() if self.drops_case else t).split() for t in texts]
-        self._learn(set().union(*split))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
-
-    def _spaced_words(self, texts: list[bytes]) -> Iterator[bytes]:
-        """A word's space belongs to its first token; the first word has none."""
-        split = [t.decode().split(" ") for t in texts]
-        self._learn(set().union(*(w[1:] for w in split)), " ")
-        for words in split:
-            try:
-                if not words[0][-1:].strip():
-                    raise TypeError
-                yield self._whole(words[0]) + b"".join(map(self.known.__getitem__, words[1:]))
-            except TypeError:
-                yield self._whole(" ".join(words))
+            if self.drops_spaces:
+                split = [self._plain(t).split() for t in some]
+                self._learn(set().union(*split))
+            else:
+                split = [t.decode().split(" ") for t in some]
+                self._learn(set().union(*(words[1:] for words in split)))
+            for text, words in zip(some, split):
+                yield self._whole(text.decode()) if any(name in self._plain(text) for name in self.special) else self._joined(text, words)
+
+    def _joined(self, text: bytes, words: list) -> bytes:
+        if self.drops_spaces:
+            return b"".join(map(self.known.__getitem__, words))
+        first, *others = words
+        ids = list(map(self.known.__getitem__, others))
+        if None in ids or not first[-1:].strip():
+            return self._whole(text.decode())
+        return self._whole(first) + b"".join(ids)
 
 
 _caches: dict[str, WordCache] = {}

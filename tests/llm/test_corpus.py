@@ -7,16 +7,28 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from emporia.llm import fixity, mixing, packing, quality, sharding, token_files, vector_search
+from emporia.llm import fixity, mixing, packing, quality, sharding, token_files, tokens, vector_search
 from emporia.llm.hilbert import hilbert_index
 
 
 def whole_ids(path, text, end):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cached_words_give_the_tokenizer_s_ids(tokenizers_dir, monkeypatch, name):
+    """Made-up texts with names of special tokens, odd spaces and more words than the cache holds."""
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 5000)
+    rng = random.Random(1)
+    texts = ["a <|endoftext|> b", "a<|endoftext|>b", "<|ENDOFTEXT|>", "", " ", "a  b", " a\tb \x01 c", "Zürich,\nno 1!\n", "\u00a0 x\u3000", "😀 ok"]
+    texts += [" ".join(f"{rng.choice('Aéb')}{rng.randrange(300)}" for _ in range(50)) for _ in range(200)]
+    cache = tokens.WordCache(f"{tokenizers_dir}/{name}")
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in cache.encode([t.encode() for t in texts])]
+    assert [[*ids, 0] for ids in found] == [whole_ids(f"{tokenizers_dir}/{name}", t, 0) for t in texts]
+    assert len(cache.known) < 900
+
+
 def test_rank_code_round_trip():
     ranks = np.array([0, 255, 256, 65_535, 65_536, 1 << 24, (1 << 32) - 1], np.uint32)
     for count in range(len(ranks) + 1):
