@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.plans import approx, audit, catalog, current, customers, geo, marketing, marts, sales
+from emporia.plans import approx, audit, baskets, catalog, current, customers, geo, marketing, marts, sales
 from emporia.plans import runs
 from emporia.plans.layers import Layers
 from emporia.sources import gold
@@ -177,6 +177,15 @@ def revenue_by_month(spark, tables_dir):
     return sales.revenue_by_month(lay.orders, lay.items)
 
 
+def revenue_maturity(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return sales.revenue_maturity(lay.orders, lay.items)
+
+
+def products_bought_together(spark, tables_dir):
+    return baskets.products_bought_together(layers(spark, tables_dir).items)
+
+
 def revenue_by_state(spark, tables_dir):
     lay = layers(spark, tables_dir)
     return sales.revenue_by_state(lay.orders, lay.items, current.customers_latest(lay.bronze("customers")))

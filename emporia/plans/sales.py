@@ -61,6 +61,26 @@ def revenue_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def revenue_maturity(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """How each purchase month's revenue grew with the months in which its rows landed.
+
+    A pair of an order row and an item row is known once both have landed.  ``known_revenue`` is what the month's
+    revenue was at the end of ``known_month``, and ``known_share`` its part of today's figure."""
+    landed = F.trunc("ingestion_timestamp", "month")
+    sold = (items.where(F.col("order_id").isNotNull()).groupBy("order_id", landed.alias("item_month"))
+            .agg(F.sum(item_total(items)).alias("total"), F.count("*").alias("n")))
+    refs = order_refs(orders.where(F.col("order_purchase_timestamp").isNotNull()),
+                      F.trunc("order_purchase_timestamp", "month").alias("purchase_month"), landed.alias("order_month"))
+    known = F.greatest("order_month", "item_month").alias("known_month")
+    months = refs.join(sold, "order_id").groupBy("purchase_month", known).agg(
+        F.sum(F.col("n") * F.col("m")).alias("pairs"), F.coalesce(F.sum(repeated("total", "m")), F.lit(0)).alias("added"))
+    purchase = Window.partitionBy("purchase_month")
+    upto = purchase.orderBy("known_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far, final = F.sum("added").over(upto).cast("double"), F.sum("added").over(purchase).cast("double")
+    return months.select("purchase_month", "known_month", "pairs", F.col("added").cast("double").alias("added_revenue"),
+                         so_far.alias("known_revenue"), F.try_divide(so_far, final).alias("known_share"))
+
+
 def revenue_by_state(orders: DataFrame, items: DataFrame, current_customers: DataFrame) -> DataFrame:
     """Item revenue, distinct orders and item rows per state of the order's current
     customer row; items without a customer or state drop."""

@@ -12,6 +12,18 @@ SELECT year(order_purchase_date)::BIGINT AS year, month(order_purchase_date)::BI
        sum(revenue)::DOUBLE AS revenue, count(*)::BIGINT AS active_days
 FROM revenue_days GROUP BY 1, 2"""
 
+REVENUE_MATURITY_SQL = f"""{ORDERS_CTES}, {TYPED_ITEMS}, months AS (
+    SELECT date_trunc('month', o.order_purchase_timestamp)::DATE AS purchase_month,
+           date_trunc('month', greatest(o.ingestion_timestamp, i.ingestion_timestamp))::DATE AS known_month,
+           count(*)::BIGINT AS pairs, coalesce(sum({money('i.price')} + {money('i.freight_value')}), 0) AS added
+    FROM typed_orders o JOIN typed_items i ON o.order_id = i.order_id
+    WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT purchase_month, known_month, pairs, added::DOUBLE AS added_revenue,
+       CAST(sum(added) OVER known AS DOUBLE) AS known_revenue,
+       CAST(sum(added) OVER known AS DOUBLE)
+           / nullif(CAST(sum(added) OVER (PARTITION BY purchase_month) AS DOUBLE), 0) AS known_share
+FROM months WINDOW known AS (PARTITION BY purchase_month ORDER BY known_month)"""
+
 REVENUE_BY_STATE_SQL = f"""{_ITEMS}, {CUSTOMERS_LATEST}
 SELECT c.customer_state, coalesce(sum(j.item_total), 0)::DOUBLE AS revenue,
        count(DISTINCT j.order_id)::BIGINT AS orders, count(*)::BIGINT AS items
