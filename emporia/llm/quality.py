@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from emporia.llm.frames import text_bytes, unused
 
 #: Labelled rows of each class that a model is fitted on, at most.
-SAMPLE_ROWS = 3000
-#: Pieces of a labelled text that fitting looks at, at most, evenly spread over the text.
-SAMPLE_PIECES = 32
+SAMPLE_ROWS = 2000
 #: Bytes compressed at a time, so that a dictionary matters alike in short and long texts.
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 32 << 10
@@ -76,7 +74,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     """A model of ``labels`` (``id_column`` and ``label_column``, 1 for good and 0 for bad texts).
 
     At most ``SAMPLE_ROWS`` rows of each class, chosen by a hash of the id, are fetched with
-    ``SAMPLE_PIECES`` pieces of their texts each.  Two thirds of them make the dictionaries, the rest
+    their whole texts.  Two thirds of them make the dictionaries, the rest
     the curve, weighted so that the classes count as they do among all labels.  Other labels and
     labels without a text are passed over; without any good or bad text all scores lean to the other
     class.
@@ -87,16 +85,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     order = F.xxhash64(id_column)
     chosen = [known.where(F.col("good") == k).orderBy(order, id_column).limit(SAMPLE_ROWS) for k in (0, 1)]
     text = unused(docs, "sample")[0]
-    count = F.ceil(F.octet_length(text) / PIECE_BYTES)
-    stride = F.greatest(F.ceil(count / SAMPLE_PIECES), F.lit(1)) * PIECE_BYTES
-    sample = F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(F.octet_length(text) - 1, F.lit(0)).cast("long"), stride),
-                         lambda at: F.substring(F.col(text), (at + 1).cast("int"), F.lit(PIECE_BYTES)))
     rows = (docs.select(id_column, text_bytes(text_column).alias(text))
             .join(F.broadcast(chosen[0].unionByName(chosen[1])), id_column)
-            .select("good", sample.alias("pieces"), (F.pmod(F.xxhash64(id_column, F.lit("curve")), F.lit(3)) == 0).alias("curve"))
+            .select("good", F.col(text).alias("text"), (F.pmod(F.xxhash64(id_column, F.lit("curve")), F.lit(3)) == 0).alias("curve"))
             .toPandas())
     good, curve = rows["good"].to_numpy(int), rows["curve"].to_numpy(bool)
-    texts = [[bytes(p) for p in some if len(p)] for some in rows["pieces"]]
+    texts = [pieces(bytes(text)) for text in rows["text"]]
     model = QualityModel(tuple(_dictionary([p for t, g, c in zip(texts, good, curve) if g == k and not c for p in t])
                                for k in (0, 1)), 0.0, 0.0)
     compressors = model.compressors()

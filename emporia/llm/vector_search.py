@@ -21,6 +21,9 @@ AXES, AXIS_BITS = 8, 6
 SPREAD_BITS = 15
 #: The grid's width over that of the middle 98 % of vectors: six standard deviations of a normal distribution.
 GRID_WIDTH = 1.29
+#: Vectors in a range, at least, for each neighbour asked for; so a small table is one range, and no query
+#: finds too few.
+LEAST_RANGE = 40
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,7 @@ def _nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nd
                       k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, ids and distances of the ``k`` nearest other vectors of each query, ties to smaller ids."""
     owner, other, score = [], [], []
+    repeated = len(np.unique(ids)) < len(ids)
     norms = (vectors ** 2).sum(1)
     for query, query_id in zip(queries, query_ids):
         squares = norms - 2 * (vectors @ query) + query @ query
@@ -92,11 +96,14 @@ def _nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nd
         count = min(k, int(np.isfinite(squares).sum()))
         if not count:
             continue
-        last = np.partition(squares, count - 1)[count - 1]
+        last = np.inf if repeated else np.partition(squares, count - 1)[count - 1]
         near = np.flatnonzero(squares <= last + 1e-9 * (abs(last) + norms.max() + query @ query))
         near = near[ids[near] != query_id]
         exact = np.sqrt(((vectors[near] - query) ** 2).sum(1))
-        best = np.lexsort((ids[near], exact))[:k]
+        best = np.lexsort((ids[near], exact))
+        if repeated:
+            best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])]
+        best = best[:k]
         owner.append(np.full(len(best), query_id))
         other.append(ids[near][best])
         score.append(exact[best])
@@ -138,12 +145,14 @@ def _search(rows: DataFrame, curves: _Curves, settings: SearchSettings, k: int,
         return pa.array(list(curves.keys(_matrix(vectors), ids.to_numpy()).T), pa.list_(pa.int64()))
 
     keyed = rows.withColumn("keys", keys("vector", "id"))
-    steps = [i / settings.ranges for i in range(1, settings.ranges)]
-    borders = keyed.agg(*(F.percentile_approx(F.col("keys")[c], steps, 10_000) for c in range(settings.curves))).first()
-    ranges = F.array(*(F.struct(F.lit(c).alias("curve"), sum((F.col("keys")[c] > b).cast("int") for b in borders[c]).alias("range"))
+    count = max(1, min(settings.ranges, total // (LEAST_RANGE * k)))
+    steps = [i / count for i in range(1, count)]
+    borders = ([()] * settings.curves if not steps else
+               keyed.agg(*(F.percentile_approx(F.col("keys")[c], steps, 10_000) for c in range(settings.curves))).first())
+    ranges = F.array(*(F.struct(F.lit(c).alias("curve"), sum(((F.col("keys")[c] > b).cast("int") for b in borders[c]), F.lit(0)).alias("range"))
                        for c in range(settings.curves)))
     # Every block of a range's vectors meets every block of its queries.
-    in_range = settings.ranges * settings.block_rows
+    in_range = count * settings.block_rows
     vector_blocks, query_blocks = -(-total // in_range), max(1, -(-asked * (2 * settings.reach + 1) // in_range))
     block, all_blocks = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)), lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     placed = keyed.select("id", "vector", "query", F.explode(ranges).alias("place")).select("id", "vector", "query", "place.*")

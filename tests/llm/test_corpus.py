@@ -183,8 +183,11 @@ def test_nearest_neighbours_recall(spark):
         hits += len(set(order) & {i for _, i, _ in own})
     assert len(found) == 300 and hits >= 270
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
-    few = vector_search.nearest_neighbours(table.where("vec_id < 4"), F.col("vec_id") == 0)
-    assert few.count() <= 3
+    for rows, neighbours in ((4, 3), (11, 10), (30, 10)):
+        few = table.where(F.col("vec_id") < rows)
+        twice = vector_search.nearest_neighbours(few.unionByName(few), F.col("vec_id") == 0).collect()
+        nearest = np.lexsort((np.arange(rows), np.sqrt(((exact[:rows] - exact[0]) ** 2).sum(1))))
+        assert [r.vec_id for r in sorted(twice, key=lambda r: r["rank"])] == [i for i in nearest if i != 0][:neighbours]
 
 
 def test_one_long_vector_does_not_hide_neighbours(spark):
