@@ -37,7 +37,7 @@ class WordCache:
         #: Names of special tokens are looked for in whole texts, so texts with one are encoded whole.
         self.special = [self._plain(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: What stands between words that are encoded together; its id occurs in no other word.
-        self.border = " \x01 "
+        self.border = " \x01 " if self.drops_spaces else "\n"
         self.border_id = self._whole(self.border)[:4]
         self.known, self.earlier, self.bytes = {}, {}, 0
 
@@ -62,19 +62,24 @@ class WordCache:
         self.known.update(found)
         self.bytes += sum(map(getsizeof, found)) + sum(map(getsizeof, found.values())) + ENTRY_BYTES * len(found)
 
-    def _bare_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
+    def _together(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, encoded as one with borders in between."""
         ids = np.frombuffer(self._whole(self.border.join([*texts, ""])), "<u4")
         ends = np.flatnonzero(ids == np.frombuffer(self.border_id, "<u4"))
-        if len(ends) != len(texts):  # a word holds the border itself
+        if len(ends) != len(texts):  # a text holds the border itself
             return self._encode(texts)
         ids, ends = ids.tobytes(), (ends * 4).tolist()
         return [ids[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
 
+    def _bare_words(self, words: list[bytes]) -> list[bytes]:
+        return self._together([w.decode() for w in words])
+
     def _spaced_words(self, words: list[str]) -> list[bytes | None]:
         """A word's space belongs to its first token.  A word that ends in white space may share a token with what
         follows, so it has no ids of its own."""
-        return [ids if w[-1:].strip() else None for w, ids in zip(words, self._encode([" " + w for w in words]))]
+        plain = [w for w in words if len(w.split()) == 1 and w[-1:].strip()]
+        ids = dict(zip(plain, self._together([" " + w for w in plain])))
+        return [ids[w] if w in ids else self._whole(" " + w) if w[-1:].strip() else None for w in words]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(texts), 64):

@@ -25,7 +25,8 @@ def test_cached_words_give_the_tokenizer_s_ids(tokenizers_dir, monkeypatch, name
     texts += [" ".join(f"{rng.choice('Aéb')}{rng.randrange(300)}" for _ in range(50)) for _ in range(200)]
     cache = tokens.WordCache(f"{tokenizers_dir}/{name}")
     found = [np.frombuffer(ids, "<u4").tolist() for ids in cache.encode([t.encode() for t in texts])]
-    assert [[*ids, 0] for ids in found] == [whole_ids(f"{tokenizers_dir}/{name}", t, 0) for t in texts]
+    whole = Tokenizer.from_file(f"{tokenizers_dir}/{name}")
+    assert found == [whole.encode(t, add_special_tokens=False).ids for t in texts]
     assert len(cache.known) < 900
 
 
