@@ -77,9 +77,12 @@ class WordCache:
     def _spaced_words(self, words: list[str]) -> list[bytes | None]:
         """A word's space belongs to its first token.  A word that ends in white space may share a token with what
         follows, so it has no ids of its own."""
-        plain = [w for w in words if len(w.split()) == 1 and w[-1:].strip()]
+        whole = [w for w in words if w[-1:].strip()]
+        plain = [w for w in whole if len(w.split()) == 1]
         ids = dict(zip(plain, self._together([" " + w for w in plain])))
-        return [ids[w] if w in ids else self._whole(" " + w) if w[-1:].strip() else None for w in words]
+        broken = [w for w in whole if w not in ids]  # over several lines
+        ids.update(zip(broken, self._encode([" " + w for w in broken])))
+        return [ids.get(w) for w in words]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(texts), 64):
