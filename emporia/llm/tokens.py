@@ -100,10 +100,12 @@ class WordCache:
         if self.drops_spaces:
             return b"".join(map(self.known.__getitem__, words))
         first, *others = words
-        ids = list(map(self.known.__getitem__, others))
-        if None in ids or not first[-1:].strip():
-            return self._whole(text.decode())
-        return self._whole(first) + b"".join(ids)
+        if first[-1:].strip():
+            try:
+                return self._whole(first) + b"".join(map(self.known.__getitem__, others))
+            except TypeError:  # a word has no ids of its own
+                pass
+        return self._whole(text.decode())
 
 
 _caches: dict[str, WordCache] = {}
