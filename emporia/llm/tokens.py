@@ -20,6 +20,8 @@ from tokenizers import Tokenizer
 CACHE_BYTES = 192 << 20
 #: What a word takes besides its text and ids: its place in the table.
 ENTRY_BYTES = 60
+#: New words that are encoded as one text.  Longer texts take more time for each word.
+WORDS_TOGETHER = 100
 
 
 class WordCache:
@@ -63,8 +65,9 @@ class WordCache:
         self.bytes += sum(map(getsizeof, found)) + sum(map(getsizeof, found.values())) + ENTRY_BYTES * len(found)
 
     def _together(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, encoded as one with borders in between."""
-        ids = np.frombuffer(self._whole(self.border.join([*texts, ""])), "<u4")
+        """The ids of each text, encoded by the hundred with borders in between."""
+        groups = [self.border.join([*texts[i:i + WORDS_TOGETHER], ""]) for i in range(0, len(texts), WORDS_TOGETHER)]
+        ids = np.frombuffer(b"".join(self._encode(groups)), "<u4")
         ends = np.flatnonzero(ids == np.frombuffer(self.border_id, "<u4"))
         if len(ends) != len(texts):  # a text holds the border itself
             return self._encode(texts)
