@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.plans import approx, audit, baskets, catalog, current, customers, geo, marketing, marts, sales
+from emporia.plans import approx, audit, baskets, catalog, current, customers, geo, learning, marketing, marts, reviews, sales
 from emporia.plans import runs
 from emporia.plans.layers import Layers
+from emporia.plans.typed import type_table
 from emporia.sources import gold
 from emporia.sources.gold import export_mart
 from emporia.sources.feeds import ECOMMERCE, FEEDS, feed
@@ -224,6 +225,10 @@ def review_response_time(spark, tables_dir):
     return sales.review_response_time(layers(spark, tables_dir).reviews)
 
 
+def review_terms_by_score(spark, tables_dir):
+    return reviews.review_terms_by_score(reviews.reviews_current(layers(spark, tables_dir).bronze("reviews")))
+
+
 def review_score_by_lateness(spark, tables_dir):
     lay = layers(spark, tables_dir)
     return sales.review_score_by_lateness(lay.orders, lay.reviews)
@@ -253,6 +258,25 @@ def revenue_running_total(spark, tables_dir):
     return sales.revenue_running_total(lay.orders, lay.items)
 
 
+# --- learnt predictions ---------------------------------------------------------------
+
+def _typed_current_orders(lay: Layers) -> DataFrame:
+    """Orders as last landed: the first landing of an order mostly comes before its delivery."""
+    return type_table(current.orders_current(lay.bronze("orders")), feed("orders"))
+
+
+def late_delivery_model(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return learning.late_deliveries(
+        _typed_current_orders(lay), lay.items, current.customers_latest(lay.bronze("customers")),
+        current.products_latest(lay.bronze("products")), current.sellers_latest(lay.bronze("sellers")))
+
+
+def review_score_model(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return learning.low_reviews(_typed_current_orders(lay), lay.items, reviews.reviews_current(lay.bronze("reviews")))
+
+
 # --- customers, geography, marketing, catalogue --------------------------------------
 
 def customer_repeat_rate(spark, tables_dir):
@@ -280,6 +304,11 @@ def customer_geo_enriched(spark, tables_dir):
                                      geo.zip_centroids(lay.geolocation))
 
 
+def city_name_dictionary(spark, tables_dir):
+    lay = layers(spark, tables_dir)
+    return geo.city_name_dictionary([t for t in (lay.customers, lay.sellers, lay.geolocation) if t is not None])
+
+
 def seller_customer_distance(spark, tables_dir):
     lay = layers(spark, tables_dir)
     centroids = geo.zip_centroids(lay.geolocation)

@@ -1,11 +1,16 @@
 """Geography: zip prefix centroids, customers with coordinates, seller-customer
-distances."""
+distances, and one spelling for each city."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from emporia.functions.geo import great_circle_km, zip_key
+from emporia.functions.text import WHITESPACE
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
@@ -69,3 +74,28 @@ def seller_customer_distance(orders: DataFrame, items: DataFrame, customers_geo:
         F.sum("w").alias("items_measured"),
         (F.sum(dist * F.col("w")) / F.sum("w")).alias("avg_distance_km"),
     )
+
+
+@F.pandas_udf(StringType())
+def _decomposed(text: pd.Series) -> pd.Series:
+    """Each accented letter as its base letter and combining marks (Unicode's canonical decomposition)."""
+    return text.str.normalize("NFD")
+
+
+def city_name_dictionary(places: list[DataFrame]) -> DataFrame:
+    """One agreed spelling per city: the one that most rows of ``places`` carry, ties to the smallest.
+
+    ``places`` are typed tables; their columns ending in ``_city`` and ``_state`` are read.  Case, accents and blanks
+    never tell two cities of a state apart, punctuation does.  Rows without a city or state are left out.  Rows are
+    counted per spelling first, so only distinct spellings are decomposed and no large city burdens a task.
+    """
+    def column(table: DataFrame, ending: str) -> Column:
+        return F.col(next(c for c in table.columns if c.endswith(ending)))
+
+    rows = reduce(DataFrame.unionAll, (t.select(F.upper(column(t, "_state")).alias("state"), column(t, "_city").alias("city"))
+                                       for t in places))
+    spellings = rows.where("state != '' and city != ''").groupBy("state", "city").agg(F.count("*").alias("n"))
+    bare = F.regexp_replace(_decomposed(F.regexp_replace("city", f"[{WHITESPACE}]+", " ")), r"\p{M}+", "")
+    return spellings.groupBy("state", F.lower(bare).alias("city_key")).agg(
+        F.min_by("city", F.struct(-F.col("n"), "city")).alias("city_name"),
+        F.count("*").alias("spellings"), F.sum("n").alias("rows"))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the geography reports."""
 
-from emporia.plans.sql_text import CUSTOMERS_LATEST, ORDERS_CTES, SELLERS_LATEST, TYPED_GEOLOCATION, TYPED_ITEMS, zip_key
+from emporia.plans.sql_text import CUSTOMERS_LATEST, ORDERS_CTES, SELLERS_LATEST, TYPED_GEOLOCATION, TYPED_ITEMS, WS, strip, zip_key
 
 _CENTROIDS = f"""{TYPED_GEOLOCATION},
 centroids AS (SELECT {zip_key('geolocation_zip_code_prefix')} AS zip_key, count(*)::BIGINT AS points,
@@ -30,3 +30,15 @@ SELECT seller_id, count(*)::BIGINT AS items_measured,
            pow(sin(radians(c_lat - s_lat) / 2), 2)
            + cos(radians(s_lat)) * cos(radians(c_lat)) * pow(sin(radians(c_lng - s_lng) / 2), 2))))) AS avg_distance_km
 FROM pts GROUP BY 1"""
+
+CITY_NAME_DICTIONARY_SQL = f"""WITH places AS (
+    SELECT customer_state AS state, customer_city AS city FROM shoppers
+    UNION ALL SELECT seller_state, seller_city FROM sellers
+    UNION ALL SELECT geolocation_state, geolocation_city FROM geolocation),
+stripped AS (SELECT upper({strip('state')}) AS state, {strip('city')} AS city FROM places),
+spellings AS (
+    SELECT state, lower(strip_accents(regexp_replace(city, '{WS}+', ' ', 'g'))) AS city_key, city, count(*) AS n
+    FROM stripped WHERE state != '' AND city != '' GROUP BY ALL)
+SELECT state, city_key, first(city ORDER BY n DESC, city) AS city_name, count(*)::BIGINT AS spellings,
+       sum(n)::BIGINT AS rows
+FROM spellings GROUP BY 1, 2"""

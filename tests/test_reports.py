@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia import jobs
-from emporia.plans import audit_sql, catalog_sql, current_sql, customers_sql, geo_sql, marketing_sql, sales_sql
+from emporia.plans import audit_sql, catalog_sql, current_sql, customers_sql, geo_sql, marketing_sql, reviews_sql, sales_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -43,6 +43,8 @@ REPORTS = {
     "zip_centroids": geo_sql.ZIP_CENTROIDS_SQL,
     "customer_geo_enriched": geo_sql.CUSTOMER_GEO_ENRICHED_SQL,
     "seller_customer_distance": geo_sql.SELLER_CUSTOMER_DISTANCE_SQL,
+    "city_name_dictionary": geo_sql.CITY_NAME_DICTIONARY_SQL,
+    "review_terms_by_score": reviews_sql.REVIEW_TERMS_BY_SCORE_SQL,
     "campaign_kpis": marketing_sql.CAMPAIGN_KPIS_SQL,
     "campaign_category_revenue": marketing_sql.CAMPAIGN_CATEGORY_REVENUE_SQL,
     "category_translation_coverage": catalog_sql.CATEGORY_TRANSLATION_COVERAGE_SQL,
