@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.plans import approx, audit, baskets, catalog, current, customers, geo, learning, marketing, marts, reviews, sales
-from emporia.plans import runs
+from emporia.plans import approx, audit, baskets, catalog, current, customers, forecast, geo
+from emporia.plans import learning, marketing, marts, reviews, runs, sales
 from emporia.plans.layers import Layers
 from emporia.plans.typed import type_table
 from emporia.sources import gold
@@ -277,6 +277,10 @@ def review_score_model(spark, tables_dir):
     return learning.low_reviews(_typed_current_orders(lay), lay.items, reviews.reviews_current(lay.bronze("reviews")))
 
 
+def revenue_forecast_daily(spark, tables_dir):
+    return forecast.revenue_forecast_daily(revenue_by_day(spark, tables_dir))
+
+
 # --- customers, geography, marketing, catalogue --------------------------------------
 
 def customer_repeat_rate(spark, tables_dir):
