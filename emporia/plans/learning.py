@@ -8,13 +8,14 @@ length: a model stays the same size however many there are.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from emporia.functions.calendar import day_of, elapsed_days
 from emporia.plans.reviews import LOW_SCORE, review_terms
+from emporia.sources.layout import shared_work_dir
 
 #: Share of the rows, the latest, that are predicted.
 LATER_SHARE = 0.2
@@ -47,10 +48,19 @@ def predict_later(rows: DataFrame, features: list[str], words: str | None = None
     parts = [step.getOutputCol() for step in steps]
     model = Pipeline(stages=[*steps, VectorAssembler(inputCols=parts, outputCol="features"),
                              LogisticRegression(regParam=PENALTY, probabilityCol="chances")]).fit(known)
+    model.stages[-1] = _without_summary(model.stages[-1], rows.sparkSession)
     chance = F.get(vector_to_array("chances"), F.lit(1))  # missing if every known label is 0
     return model.transform(later).withColumn("probability", F.coalesce(chance, F.lit(0.0))).select(*rows.columns, "probability")
 
 
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model as stored, which leaves out the summary of its training.  The summary holds the session, and that cannot be
+    sent to tasks once an ``Observation`` was used in it."""
+    path = shared_work_dir(spark, "model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def dearest_items(items: DataFrame) -> DataFrame:
     """The dearest item of each order: one row per order, whatever its number of items."""
     item = F.max(F.struct("price", "freight_value", "product_id", "seller_id")).alias("item")

@@ -2,7 +2,7 @@ import datetime as dt
 import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from emporia import jobs
 from emporia.plans import learning
@@ -70,3 +70,12 @@ def test_no_known_outcome_gives_no_prediction(spark):
     found = learning.predict_later(rows, ["x"]).collect()
     assert found and all(r.probability is None for r in found)
     assert learning.predict_later(rows.limit(0), ["x"]).count() == 0
+
+
+def test_predictions_after_an_observation(spark):
+    """Jobs that count the rows they write use observations, in the same session."""
+    counted = Observation()
+    spark.range(5).observe(counted, F.count("*").alias("n")).collect()
+    rows = spark.createDataFrame([(day, day, day % 2.0, day % 2.0) for day in range(60)], "day int, known_day int, label double, x double")
+    found = learning.predict_later(rows, ["x"]).collect()
+    assert counted.get == {"n": 5} and len(found) == 12 and all((r.probability > 0.5) == (r.label == 1) for r in found)
