@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Observation, functions as F
 
@@ -72,10 +73,12 @@ def test_no_known_outcome_gives_no_prediction(spark):
     assert learning.predict_later(rows.limit(0), ["x"]).count() == 0
 
 
-def test_predictions_after_an_observation(spark):
+@pytest.mark.parametrize("words", [None, "terms"])
+def test_predictions_after_an_observation(spark, words):
     """Jobs that count the rows they write use observations, in the same session."""
     counted = Observation()
     spark.range(5).observe(counted, F.count("*").alias("n")).collect()
     rows = spark.createDataFrame([(day, day, day % 2.0, day % 2.0) for day in range(60)], "day int, known_day int, label double, x double")
-    found = learning.predict_later(rows, ["x"]).collect()
+    rows = rows.withColumn("terms", F.array(F.col("x").cast("string")))
+    found = learning.predict_later(rows, ["x"], words).collect()
     assert counted.get == {"n": 5} and len(found) == 12 and all((r.probability > 0.5) == (r.label == 1) for r in found)
