@@ -1,8 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from emporia import jobs
-from emporia.plans import audit_sql, catalog_sql, current_sql, customers_sql, geo_sql, marketing_sql, reviews_sql, sales_sql
+from emporia.plans import audit_sql, catalog_sql, current_sql, customers_sql, geo_sql, marketing, marketing_sql, reviews_sql, sales_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -103,3 +105,24 @@ def test_approx_top_sellers_bounds(spark, scale):
             assert seller not in got
     for seller, est in got.items():
         assert abs(est - exact[seller]) <= 0.001 * n
+
+
+def test_campaigns_take_running_totals(spark, capsys):
+    """Made-up sales; order o2 came twice, on two days.  After sales are added up by day, no order meets a campaign."""
+    day = dt.datetime(2023, 1, 1)
+    orders = spark.createDataFrame([("o1", day), ("o2", day + dt.timedelta(1)), ("o2", day + dt.timedelta(3)), ("o3", day + dt.timedelta(3))],
+                                   "order_id string, order_purchase_timestamp timestamp_ntz")
+    items = spark.createDataFrame([("o1", "p", 1.0, 0.5), ("o2", "p", 10.0, 0.0), ("o2", "p", 20.0, None), ("o3", "p", 100.0, 0.0), ("o3", "q", 7.0, 0.0)],
+                                  "order_id string, product_id string, price double, freight_value double")
+    spans = [("2023-01-01", "2023-01-01"), ("2023-01-02", "2023-01-04"), ("2023-01-03", None), ("2023-01-04", "2023-01-01"),
+             ("0001-01-01", "9999-12-31"), ("2024-01-01", "soon")]
+    campaigns = spark.createDataFrame([(i, "toys", *span, "5", day, "c.csv") for i, span in enumerate(spans)],
+                                      "campaign_id long, product_category_name string, start_date string, end_date string, spend string, "
+                                      "ingestion_timestamp timestamp_ntz, source_file string")
+    products = spark.createDataFrame([("p", "toys"), ("q", "music")], "product_id string, product_category_name string")
+    found = marketing.campaign_category_revenue(campaigns, orders, items, products)
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [
+        (0, 1, 1, 1.5), (1, 5, 2, 120.0), (2, 3, 2, 110.0), (3, 0, 0, 0.0), (4, 6, 3, 121.5), (5, 0, 0, 0.0)]
+    capsys.readouterr()
+    found.explain()
+    assert "order_id" not in capsys.readouterr().out
