@@ -27,7 +27,7 @@ from emporia.plans.marts import DAY, MART_SORT, STATE_MARTS, build_marts, sort_c
 from emporia.sources.bronze import FeedMissingError, read_bronze
 from emporia.sources.feeds import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Feed
 from emporia.sources.gold import export_mart
-from emporia.sources.layout import LakeLayout, SnapshotFolder, is_missing
+from emporia.sources.layout import CODEC, LakeLayout, SnapshotFolder, is_missing
 from emporia.sources.silver import consolidate
 
 RUN = "refresh_run"
@@ -89,7 +89,7 @@ def _add_to_silver(spark: SparkSession, feed: Feed, rows: DataFrame, lake: LakeL
         known = spark.read.parquet(lake.staging(feed)).where(F.col(RUN) < run).select(*(F.col(k).alias(f"known_{k}") for k in feed.business_key))
         same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in feed.business_key))
         rows = rows.join(known, same, "left_anti")
-    rows.write.mode("overwrite").parquet(f"{lake.staging(feed)}/{RUN}={run}")
+    rows.write.mode("overwrite").parquet(f"{lake.staging(feed)}/{RUN}={run}", compression=CODEC)
 
 
 def _only(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from emporia.sources.feeds import FEEDS, Feed, canonical_order
-from emporia.sources.layout import is_missing, path_exists
+from emporia.sources.layout import CODEC, is_missing, path_exists
 
 
 class FeedMissingError(FileNotFoundError):
@@ -122,7 +122,7 @@ def ingest_feed(
         landed.observe(rows, F.count(F.lit(1)).alias("rows"))
         .write.mode("append")
         .partitionBy("ingestion_date")
-        .parquet(bronze_path)
+        .parquet(bronze_path, compression=CODEC)
     )
     return Landing(feed.table, int(rows.get["rows"]), source)
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions
 from emporia.functions.calendar import midnight
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """One headed UTF-8 CSV file (in the folder ``path``), quotes doubled, padding kept."""
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Headed UTF-8 CSV files (in the folder ``path``), one per partition, quotes doubled, padding kept."""
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -22,7 +22,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(path, compression=compression)
     )
 
 

@@ -23,6 +23,10 @@ from pyspark.sql import SparkSession
 from emporia.sources.feeds import Feed
 
 
+#: How landed and silver tables are compressed.  Most of their bytes are random ids, which Spark's default leaves as they are.
+CODEC = "zstd"
+
+
 @dataclass(frozen=True)
 class LakeLayout:
     root: str

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from emporia.operators.dedup import first_per_key
 from emporia.sources.bronze import POSITION, FeedMissingError, read_bronze
 from emporia.sources.feeds import LINEAGE, Feed
-from emporia.sources.layout import is_missing
+from emporia.sources.layout import CODEC, is_missing
 
 
 def file_position(df: DataFrame) -> list:
@@ -64,7 +64,7 @@ def build_silver(spark: SparkSession, feed: Feed, bronze_path: str, staging_path
     read, written = Observation(f"read_{feed.table}"), Observation(f"written_{feed.table}")
     bronze = read_bronze(spark, bronze_path, feed, bool(feed.business_key)).observe(read, F.count(F.lit(1)).alias("n"))
     silver = consolidate(bronze, feed).observe(written, F.count(F.lit(1)).alias("n"))
-    silver.write.mode("overwrite").parquet(staging_path)
+    silver.write.mode("overwrite").parquet(staging_path, compression=CODEC)
     return Consolidation(feed.table, int(read.get["n"]), int(written.get["n"]))
 
 

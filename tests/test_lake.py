@@ -136,3 +136,11 @@ def test_first_record_wins_in_an_export_of_parts_read_in_pieces(spark, tmp_path)
             {f"part-{i}.csv" for i in range(3)} if name_parts else {"shop_orders.csv"})
         build_silver(spark, ORDERS, lake.bronze(ORDERS), lake.staging(ORDERS))
         assert {r["order_id"]: r["customer_id"] for r in spark.read.parquet(lake.staging(ORDERS)).collect()} == first
+
+
+def test_landed_and_silver_tables_are_compressed_well(spark, scratch):
+    lake, export = LakeLayout(f"{scratch}/lake"), write_export(scratch, "shop_orders", ["o1" + "," * 7])
+    ingest_feed(spark, ORDERS, export, lake.bronze(ORDERS), dt.datetime(2024, 1, 1))
+    build_silver(spark, ORDERS, lake.bronze(ORDERS), lake.staging(ORDERS))
+    for folder in (lake.bronze(ORDERS), lake.staging(ORDERS)):
+        assert all(path.endswith(".zstd.parquet") for path in spark.read.parquet(folder).inputFiles())
