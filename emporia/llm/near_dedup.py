@@ -24,6 +24,8 @@ SHINGLE_WORDS = 4
 MOST_BITS = 4
 #: First bit and width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
+#: Fingerprints whose keys one task makes.  Each has about a hundred, nearly all different, which the task counts in memory.
+PRINTS_TOGETHER = 1 << 13
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -98,7 +100,7 @@ def link_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFr
     """
     if most_bits > MOST_BITS:
         raise ValueError(f"keys find fingerprints that differ in at most {MOST_BITS} bits")
-    keys = _keys(distinct)
+    keys = _keys(distinct.repartition(1 + distinct.count() // PRINTS_TOGETHER, "fingerprint"))
     flag = "shared"
     shared = marked(keys, repeated_keys(keys, F.col("key")), F.col("key"), flag).where(flag).drop(flag)
     hubs = shared.groupBy("key").agg(F.min("fingerprint").alias("hub"), F.max("fingerprint").alias("last"))
