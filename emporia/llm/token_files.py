@@ -15,6 +15,8 @@ A folder of token files holds
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -26,16 +28,33 @@ from emporia.llm.tokens import encoded
 #: Bytes taken by each of the four ranks that a control byte describes.
 CODE_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
+#: Documents whose ids are counted and coded in one go.
+DOCUMENTS_TOGETHER = 64
+
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit ranks."""
+    (control,), (data,) = encode_documents(ranks, np.array([len(ranks)]))
+    return control, data
+
+
+def encode_documents(ranks: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control and data bytes of each document.  ``ranks`` are the unsigned 32-bit ranks of all documents one after another,
+    ``counts`` how many each has."""
     lengths = 1 + (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
-    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[:len(ranks)] = lengths - 1
+    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]].tobytes()
+    ends = np.cumsum(counts)
+    data_ends = np.r_[0, np.cumsum(lengths, dtype=np.int64)][ends].tolist()
+    control_ends = np.cumsum(-(-counts // 4))  # each document starts a new control byte
+    codes = np.zeros(int(control_ends[-1]) * 4 if len(counts) else 0, np.uint8)
+    codes[np.arange(len(ranks)) + np.repeat(control_ends * 4 - -(-counts // 4) * 4 - ends + counts, counts)] = lengths - 1
     codes = codes.reshape(-1, 4)
-    control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
-    return control.tobytes(), data.tobytes()
+    control = (codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6).tobytes()
+    return _cut(control, control_ends.tolist()), _cut(data, data_ends)
+
+
+def _cut(whole: bytes, ends: list[int]) -> list[bytes]:
+    return [whole[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -46,13 +65,19 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks.view("<u4").reshape(-1)
 
 
+def _together(column: pa.Array) -> Iterator[list[bytes]]:
+    """The values of a column, as many at a time as numpy handles well."""
+    for start in range(0, len(column), DOCUMENTS_TOGETHER):
+        yield column.slice(start, DOCUMENTS_TOGETHER).to_pylist()
+
+
 def rank_ids(tokens: DataFrame) -> DataFrame:
     """``rank`` and ``id`` of all ids in ``tokens.ids``, the commonest first, ties by id."""
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                some = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            for ids in _together(batch.column(0)):
+                some = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
                 some[:len(total)] += total
                 total = some
         present = np.flatnonzero(total)
@@ -105,10 +130,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
 
     def encode(batches):
         for batch in batches:
-            codes = [encode_ranks(shared.value[np.frombuffer(i, "<u4")]) for i in batch.column(4).to_pylist()]
+            control, data = [], []
+            for ids in _together(batch.column(4)):
+                ranks = shared.value[np.frombuffer(b"".join(ids), "<u4")]
+                for found, some in zip((control, data), encode_documents(ranks, np.array([len(i) // 4 for i in ids]))):
+                    found += some
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array([c for c, _ in codes], pa.binary()),
-                 pa.array([d for _, d in codes], pa.binary()), batch.column(5)], names=coded.names)
+                [*batch.columns[:4], pa.array(control, pa.binary()), pa.array(data, pa.binary()), batch.column(5)],
+                names=coded.names)
 
     rows = tokens.mapInArrow(encode, coded).sortWithinPartitions("shard", "block", "shard_start")
     # Without documents there are no folders, and one empty file keeps the columns.

@@ -7,7 +7,9 @@ as encoding every text anew.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from sys import getsizeof
@@ -24,6 +26,13 @@ ENTRY_BYTES = 60
 WORDS_TOGETHER = 100
 
 
+def _keeps_lower_ascii(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's normalizer is known to leave lower-case ASCII words as they are."""
+    normalizer = json.loads(tokenizer.to_str())["normalizer"] or {"normalizers": []}
+    return all(step["type"] in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase") or step.get("pattern") == {"Regex": "\\s+"}
+               for step in normalizer.get("normalizers", [normalizer]))
+
+
 class WordCache:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does when it adds no special tokens.
 
@@ -41,14 +50,27 @@ class WordCache:
         #: What stands between words that are encoded together; its id occurs in no other word.
         self.border = " \x01 " if self.drops_spaces else "\n"
         self.border_id = self._whole(self.border)[:4]
+        self.marks = self._marks_apart() if self.drops_spaces else b""
+        self.ascii_tokenizer = self.tokenizer
+        if self.drops_spaces and self.drops_case and _keeps_lower_ascii(self.tokenizer):
+            self.ascii_tokenizer = Tokenizer.from_file(path)
+            self.ascii_tokenizer.normalizer = None  # takes a third of the time and would change nothing
         self.known, self.earlier, self.bytes = {}, {}, 0
 
+    def _marks_apart(self) -> bytes:
+        """Punctuation marks that the split pattern always parts from a letter or digit before them."""
+        if self.tokenizer.pre_tokenizer is None:
+            return b""
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return "".join(m for m in string.punctuation if all(len(pieces(c + m)) == 2 for c in "a1")).encode()
+
     def _plain(self, text: bytes) -> bytes:
         """The text as its words are looked up."""
         return text.lower() if self.drops_case else text
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", f.ids).tobytes() for f in found]
 
     def _whole(self, text: str) -> bytes:
         return self._encode([text])[0]
@@ -60,22 +82,35 @@ class WordCache:
         new = words.difference(self.known)
         found = {w: self.earlier[w] for w in new if w in self.earlier}
         unseen = list(new.difference(found))
-        found.update(zip(unseen, self._bare_words(unseen) if self.drops_spaces else self._spaced_words(unseen)))
+        found.update(self._bare_words(unseen) if self.drops_spaces else zip(unseen, self._spaced_words(unseen)))
         self.known.update(found)
         self.bytes += sum(map(getsizeof, found)) + sum(map(getsizeof, found.values())) + ENTRY_BYTES * len(found)
 
-    def _together(self, texts: list[str]) -> list[bytes]:
+    def _together(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
         """The ids of each text, encoded by the hundred with borders in between."""
         groups = [self.border.join([*texts[i:i + WORDS_TOGETHER], ""]) for i in range(0, len(texts), WORDS_TOGETHER)]
-        ids = np.frombuffer(b"".join(self._encode(groups)), "<u4")
+        ids = np.frombuffer(b"".join(self._encode(groups, tokenizer)), "<u4")
         ends = np.flatnonzero(ids == np.frombuffer(self.border_id, "<u4"))
         if len(ends) != len(texts):  # a text holds the border itself
             return self._encode(texts)
         ids, ends = ids.tobytes(), (ends * 4).tolist()
         return [ids[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
 
-    def _bare_words(self, words: list[bytes]) -> list[bytes]:
-        return self._together([w.decode() for w in words])
+    def _bare_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of ``words`` and of their new parts.  A word that ends in marks has the ids of what stands before them and
+        of the marks, so that it costs little once it was met with others or none."""
+        stems = [w.rstrip(self.marks) if self.marks else w for w in words]
+        cuts = [len(s) if s[-1:].isalnum() else len(w) for w, s in zip(words, stems)]
+        parts = {part for w, at in zip(words, cuts) for part in (w[:at], w[at:])}
+        ids = {p: known[p] for known in (self.earlier, self.known) for p in parts if p in known}
+        found, new = {}, parts.difference(ids, [b""])
+        plain = {p for p in new if p.isascii()}
+        for some, tokenizer in ((plain, self.ascii_tokenizer), (new - plain, self.tokenizer)):
+            found.update(zip(some, self._together([p.decode() for p in some], tokenizer)))
+        ids.update(found)
+        ids[b""] = b""
+        found.update((w, ids[w[:at]] + ids[w[at:]]) for w, at in zip(words, cuts))
+        return found
 
     def _spaced_words(self, words: list[str]) -> list[bytes | None]:
         """A word's space belongs to its first token.  A word that ends in white space may share a token with what

@@ -37,6 +37,25 @@ def test_rank_code_round_trip():
         assert token_files.decode_ranks(control, data, count).tolist() == ranks[:count].tolist()
 
 
+def test_documents_are_coded_one_by_one():
+    ranks = np.array([7, 255, 256, 65_535, 65_536, 1 << 24, (1 << 32) - 1, 3, 300], np.uint32)
+    counts = np.array([0, 5, 0, 1, 3, 0])
+    controls, datas = token_files.encode_documents(ranks, counts)
+    found = [token_files.decode_ranks(*c).tolist() for c in zip(controls, datas, counts)]
+    assert found == [[], ranks[:5].tolist(), [], ranks[5:6].tolist(), ranks[6:].tolist(), []]
+
+
+def test_marks_cost_no_new_encoding(tokenizers_dir, monkeypatch):
+    """Made-up words: what stands before final marks is encoded once, whatever marks follow."""
+    cache = tokens.WordCache(f"{tokenizers_dir}/word_bpe_49k.json")
+    encoded, together = [], cache._together
+    monkeypatch.setattr(cache, "_together", lambda texts, *more: encoded.extend(texts) or together(texts, *more))
+    texts = ["zorble zorble, zorble... 'zorble' it's' \u00e9t\u00e9, a\u0301! 7) x-- \u2014. (zorble", "zorble! vim, $$$ vim$$$ \U0001f600! \u4e94."]
+    for text in texts:
+        assert next(cache.encode([text.encode()])) == cache._whole(text)
+    assert encoded.count("zorble") == 1 and encoded.count("vim") == 1 and not {"zorble,", "zorble!", "vim$$$"} & set(encoded)
+
+
 def test_token_files_round_trip(spark, odd_docs, tokenizers_dir, tmp_path):
     path = f"{tokenizers_dir}/word_bpe_49k.json"
     token_files.write_token_files(odd_docs, path, 1, str(tmp_path / "files"))
