@@ -82,3 +82,11 @@ def test_predictions_after_an_observation(spark, words):
     rows = rows.withColumn("terms", F.array(F.col("x").cast("string")))
     found = learning.predict_later(rows, ["x"], words).collect()
     assert counted.get == {"n": 5} and len(found) == 12 and all((r.probability > 0.5) == (r.label == 1) for r in found)
+
+
+def test_low_reviews_after_an_observation(spark):
+    """The whole query, with reviews and orders as they are landed."""
+    counted = Observation()
+    spark.range(5).observe(counted, F.count("*").alias("n")).collect()
+    found = jobs.review_score_model(spark, data_dir("sf0.001")).collect()
+    assert counted.get == {"n": 5} and found and all(0 <= r.low_probability <= 1 for r in found)
